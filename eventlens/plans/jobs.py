@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import rankings
-from eventlens.session import ensure_utc
+from eventlens.operators import activity, derive, quality, rankings, repos
+from eventlens.session import ensure_utc, fresh_dir
+from eventlens.sources import tables
 
 EVENTS = "activity_events"
 LINES = "event_lines"
@@ -86,3 +87,112 @@ def repos_by_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_popularity_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.language_popularity_by_events(events(spark, data_dir),
                                                   load(spark, data_dir, CATALOG))
+
+
+# --- derived tables and activity profiles ---------------------------------
+
+def commit_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean words per commit message per push, stored as a table."""
+    return store(spark, "commit_wordcount", derive.commit_wordcount(events(spark, data_dir)))
+
+
+def hourly_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository name and UTC hour, stored as a table."""
+    return store(spark, "hourly_commit_counts", derive.hourly_commit_counts(events(spark, data_dir)))
+
+
+def flatten_push_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.flatten_push_commits(events(spark, data_dir))
+
+
+def commit_wordcount_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.commit_wordcount_by_repo(events(spark, data_dir))
+
+
+def hourly_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_event_type_counts(events(spark, data_dir))
+
+
+def top_repos_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_repos_per_hour(events(spark, data_dir))
+
+
+def top_repos_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_repos_per_type(events(spark, data_dir))
+
+
+def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_activity_summary(events(spark, data_dir))
+
+
+def event_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.event_counts_rollup(events(spark, data_dir))
+
+
+def issue_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.issue_action_counts(events(spark, data_dir))
+
+
+def hourly_language_pr_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_language_pr_counts(events(spark, data_dir))
+
+
+def commits_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.commits_per_hour_of_day(derive.hourly_commit_counts(events(spark, data_dir)))
+
+
+def repo_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.repo_activity_profile(events(spark, data_dir))
+
+
+# --- quality and repositories ---------------------------------------------
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_events(events(spark, data_dir))
+
+
+def event_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_time_validation(events(spark, data_dir))
+
+
+def push_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.push_consistency_check(events(spark, data_dir))
+
+
+def repo_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repos.repo_latest_snapshot(events(spark, data_dir))
+
+
+def merge_repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog with the latest pull-request snapshots upserted.
+
+    The catalog is copied to the shared folder, upserted there in place
+    (:func:`eventlens.plans.batch.upsert_catalog`), and the stored result is
+    returned.
+    """
+    from eventlens.plans.batch import upsert_catalog
+
+    target = fresh_dir(spark, "repo_catalog")
+    load(spark, data_dir, CATALOG).write.parquet(target)
+    return upsert_catalog(spark, target, events(spark, data_dir))
+
+
+def repo_rename_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repos.repo_rename_report(events(spark, data_dir))
+
+
+def repo_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repos.repo_activity_span(events(spark, data_dir))
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events, flattened to one column per leaf."""
+    ensure_utc(spark)
+    return tables.scan_table(spark, table_path(data_dir, EVENTS))
+
+
+def store(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new table under the shared folder and open it."""
+    target = fresh_dir(spark, label)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
