@@ -8,9 +8,12 @@ tables write under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.operators import activity, derive, quality, rankings, repos
+from eventlens.functions.sampling import repo_hour_key
+from eventlens.operators import activity, approx, derive, estimate, quality, rankings, reports, repos, studies
+from eventlens.schema import flatten_events
 from eventlens.session import ensure_utc, fresh_dir
 from eventlens.sources import tables
 
@@ -196,3 +199,102 @@ def store(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
     target = fresh_dir(spark, label)
     df.write.parquet(target)
     return spark.read.parquet(target)
+
+
+# --- estimators -------------------------------------------------------------
+
+def _wordcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.commit_wordcount(events(spark, data_dir))
+
+
+def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.hourly_commit_counts(events(spark, data_dir))
+
+
+def _hour_key() -> Column:
+    return repo_hour_key(F.col("name"), F.col("date_hour"))
+
+
+def mean_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of ``payload.size`` over every stored event."""
+    return estimate.mean_stats(events(spark, data_dir), F.col("payload.size"))
+
+
+def mean_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of commits per active repository-hour, per UTC hour of day."""
+    hourly = _hourly(spark, data_dir)
+    return estimate.mean_stats(hourly, "commit_count",
+                               groups=[F.hour("date_hour").cast("int").alias("hour")])
+
+
+def adaptive_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adaptive estimate of mean words per commit message (pilot 60)."""
+    est = estimate.adaptive_mean(_wordcounts(spark, data_dir), "avg_commit_wordcount",
+                                 F.col("id"), tol=0.2, pilot=60)
+    return est.stats.drop("pop_mean")
+
+
+def compare_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored adaptive estimate of mean words per commit message (pilot 30)."""
+    return estimate.compare_mean(_wordcounts(spark, data_dir), "avg_commit_wordcount",
+                                 F.col("id"), tol=0.2, pilot=30).stats
+
+
+def compare_mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored estimates of commits per active repository-hour for the three
+    smallest UTC hours of day."""
+    hourly = _hourly(spark, data_dir)
+    return estimate.compare_mean_by_group(
+        hourly, "commit_count", "date_hour", key=_hour_key(),
+        transform=lambda c: F.hour(c).cast("int"), tol=0.2, pilot=30, max_groups=3,
+        group_name="hour").stats
+
+
+def iterative_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Iterative estimate of mean words per commit message."""
+    return estimate.iterative_mean(spark, _wordcounts(spark, data_dir), "avg_commit_wordcount",
+                                   F.col("id"), tol=0.2, pilot=60, max_rounds=10)
+
+
+def group_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of commits per active repository-hour by hour of day."""
+    hourly = _hourly(spark, data_dir)
+    return estimate.group_box_stats(hourly, "commit_count", F.hour("date_hour").cast("int"), "hour")
+
+
+def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 1% sample of the stored events, flattened."""
+    sample = estimate.bernoulli_sample(events(spark, data_dir), F.col("id"), 0.01, seed=42)
+    return flatten_events(sample)
+
+
+def tolerance_coverage_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome frequencies of the scored estimate over seeds 1 to 100."""
+    return studies.tolerance_coverage_study(_wordcounts(spark, data_dir), "avg_commit_wordcount",
+                                            F.col("id"), tol=0.2, seeds=range(1, 101))
+
+
+def wordcount_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.wordcount_tolerance_report(_wordcounts(spark, data_dir), tol=0.2)
+
+
+def hourly_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_tolerance_report(_hourly(spark, data_dir), tol=0.2)
+
+
+# --- approximate answers ------------------------------------------------------
+
+def approx_distinct_actors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_actors_per_repo(events(spark, data_dir))
+
+
+def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_repos(events(spark, data_dir))
+
+
+def approx_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_event_type_counts(events(spark, data_dir))
+
+
+def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_box_stats(_hourly(spark, data_dir))
