@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.sampling import repo_hour_key
 from eventlens.operators import activity, approx, derive, estimate, quality, rankings, reports, repos, studies
 from eventlens.schema import flatten_events
+from eventlens.plans import batch, catalog
 from eventlens.session import ensure_utc, fresh_dir
+from eventlens.sources import lines as line_checks
 from eventlens.sources import tables
 
 EVENTS = "activity_events"
@@ -169,15 +171,11 @@ def repo_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog with the latest pull-request snapshots upserted.
 
-    The catalog is copied to the shared folder, upserted there in place
-    (:func:`eventlens.plans.batch.upsert_catalog`), and the stored result is
-    returned.
+    :func:`eventlens.plans.batch.upsert_catalog` applies the same merge to
+    a stored catalog in place.
     """
-    from eventlens.plans.batch import upsert_catalog
-
-    target = fresh_dir(spark, "repo_catalog")
-    load(spark, data_dir, CATALOG).write.parquet(target)
-    return upsert_catalog(spark, target, events(spark, data_dir))
+    return repos.merge_repo_catalog(load(spark, data_dir, CATALOG),
+                                    repos.repo_latest_snapshot(events(spark, data_dir)))
 
 
 def repo_rename_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,3 +296,54 @@ def approx_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_box_stats(_hourly(spark, data_dir))
+
+
+# --- raw lines, stored tables and the query catalogue -------------------------
+
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw delivery lines (``file_name, line_no, line``) of a data folder."""
+    return load(spark, data_dir, LINES)
+
+
+def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that cannot become clean events, with their first failing
+    reason; stored as a side table, with the valid lines stored as events."""
+    checked = line_checks.check_lines(lines(spark, data_dir)).persist()
+    try:
+        bad = store(spark, "quarantine", checked.where(F.col("reason").isNotNull())
+                    .select("file_name", "line_no", "reason", "line"))
+        store(spark, "valid_events", checked.where(F.col("reason").isNull())
+              .select(*line_checks.nested(F.col("event"))))
+    finally:
+        checked.unpersist()
+    return bad
+
+
+def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_checks.late_event_profile(lines(spark, data_dir))
+
+
+def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly commit table, stored once under the shared folder."""
+    target = fresh_dir(spark, "hourly_commit_counts")
+    return tables.materialize_once(spark, target,
+                                   lambda: derive.hourly_commit_counts(events(spark, data_dir)))
+
+
+def partitioned_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events stored partitioned by UTC event date and type, read back."""
+    return batch.partitioned_event_store(spark, events(spark, data_dir),
+                                         fresh_dir(spark, "events_by_date_type"))
+
+
+def run_named_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview of the default ranking (first 10 rows)."""
+    return catalog.run_named_query(events(spark, data_dir))
+
+
+# Text the SQL entry point runs when none is given: events per type.
+DEFAULT_EVENTS_SQL = "SELECT type AS event_type, count(*) AS number_of_events FROM events GROUP BY type"
+
+
+def sql_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.sql_over_events(spark, events(spark, data_dir), DEFAULT_EVENTS_SQL)
