@@ -29,8 +29,6 @@ everything after, are native expressions.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +36,10 @@ from pyspark.sql import types as T
 
 from eventlens.functions.time import event_time
 from eventlens.schema import EVENT_SCHEMA
+from eventlens.sources.validate import classify_line
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
-# Characters stripped around a line: JSON white space, after one leading BOM.
-JSON_WHITESPACE = " \t\r\n"
-BOM = "\ufeff"
-
-LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
-
 REASONS = ("blank", "not_json", "not_object", "bad_field", "no_id", "bad_time")
 
 
@@ -71,85 +64,23 @@ def split_lines(files: DataFrame) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
-def _strip(line: str) -> str:
-    if line.startswith(BOM):
-        line = line[1:]
-    return line.strip(JSON_WHITESPACE)
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _fits(value, dtype: T.DataType) -> bool:
-    """True when a parsed JSON value has the kind ``dtype`` needs."""
-    if value is None:
-        return True
-    if isinstance(dtype, T.StringType):
-        return isinstance(value, str)
-    if isinstance(dtype, T.LongType):
-        return isinstance(value, int) and not isinstance(value, bool) and LONG_MIN <= value <= LONG_MAX
-    if isinstance(dtype, T.BooleanType):
-        return isinstance(value, bool)
-    if isinstance(dtype, T.StructType):
-        if not isinstance(value, dict):
-            return False
-        return all(_fits(value[f.name], f.dataType) for f in dtype.fields if f.name in value)
-    if isinstance(dtype, T.ArrayType):
-        return isinstance(value, list) and all(_fits(v, dtype.elementType) for v in value)
-    return True
-
-
-def _clean(value, dtype: T.DataType):
-    """Keep schema fields only, with wrong-kind values replaced by null."""
-    if isinstance(dtype, T.StructType):
-        if not isinstance(value, dict):
-            return None
-        return {f.name: _clean(value[f.name], f.dataType) for f in dtype.fields if f.name in value}
-    if isinstance(dtype, T.ArrayType):
-        if not isinstance(value, list):
-            return None
-        return [_clean(v, dtype.elementType) for v in value]
-    return value if _fits(value, dtype) else None
-
-
-def classify_line(line: str | None) -> tuple[str | None, str | None]:
-    """(reason, text to parse) for one line, by the JSON checks.
-
-    The reason is null when the line passes the JSON checks; the text is
-    the stripped line, a rewritten line for ``bad_field``, or null when
-    there is no object to parse.
-    """
-    if line is None:
-        return "blank", None
-    text = _strip(line)
-    if not text:
-        return "blank", None
-    try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return "not_json", None
-    if not isinstance(value, dict):
-        return "not_object", None
-    if not _fits(value, EVENT_SCHEMA):
-        return "bad_field", json.dumps(_clean(value, EVENT_SCHEMA))
-    return None, text
-
-
 CHECK_TYPE = T.StructType([T.StructField("reason", T.StringType()),
                            T.StructField("text", T.StringType())])
 
 
-@F.pandas_udf(CHECK_TYPE)
-def _json_checks(lines: pd.Series) -> pd.DataFrame:
-    out = [classify_line(v) for v in lines]
-    return pd.DataFrame(out, columns=["reason", "text"])
+def _json_checks_udf():
+    check = classify_line
+
+    def json_checks(lines: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([check(v) for v in lines], columns=["reason", "text"])
+
+    return F.pandas_udf(json_checks, CHECK_TYPE)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (first failing check, null when valid) and the parsed
     ``event`` struct (null when the line holds no object)."""
-    checked = lines.withColumn("_c", _json_checks(F.col("line")))
+    checked = lines.withColumn("_c", _json_checks_udf()(F.col("line")))
     event = F.from_json(F.col("_c.text"), EVENT_SCHEMA)
     checked = checked.withColumn("event", event)
     ident = F.col("event.id")
