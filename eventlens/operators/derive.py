@@ -15,6 +15,7 @@ from eventlens.functions.sql import event_time_sql, mean_words_sql, word_count_s
 from eventlens.functions.text import mean_words_per_commit, word_count
 from eventlens.functions.time import event_hour
 from eventlens.operators.rankings import DEFAULT_TOP, top_rows
+from eventlens.session import spread
 
 # Pushes whose mean words per commit reach this bound are dropped.
 WORDCOUNT_LIMIT = 15.0
@@ -22,11 +23,12 @@ WORDCOUNT_LIMIT = 15.0
 
 def push_wordcounts(events: DataFrame) -> DataFrame:
     """Every push event with its mean words per listed commit message."""
-    pushes = events.where(F.col("type") == "PushEvent")
+    pushes = spread(events.where(F.col("type") == "PushEvent").select(
+        F.col("id"), F.col("repo.name").alias("repository"),
+        F.col("payload.commits.message").alias("_messages")))
     return pushes.select(
-        F.col("id"),
-        F.col("repo.name").alias("repository"),
-        mean_words_per_commit(F.col("payload.commits.message")).alias("avg_commit_wordcount"),
+        "id", "repository",
+        mean_words_per_commit(F.col("_messages")).alias("avg_commit_wordcount"),
     )
 
 

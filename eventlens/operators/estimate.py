@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.sampling import unit_hash
 from eventlens.functions.stats import Z_95, relative_half_width, required_size, round_half_up
+from eventlens.session import freeze, spread
 
 FULL_PATHS = ("full_size", "full_miss", "forced")
 DEFAULT_SEED = 42
@@ -92,13 +93,16 @@ def _null_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str
 def adaptive_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 60,
                   seed: int = DEFAULT_SEED, groups: list[str] | None = None,
                   use_all_data: bool = False, safety_factor: float = 1.0,
-                  seeds: list[int] | None = None, broadcast_groups: bool | None = None) -> Estimate:
+                  seeds: list[int] | None = None, broadcast_groups: bool | None = None,
+                  checkpoint: bool = True) -> Estimate:
     """Estimate the mean of ``value`` to a relative tolerance ``tol``.
 
     ``key`` identifies rows for sampling; ``groups`` names grouping columns
     of ``df`` (null is a group).  ``seeds`` runs one independent estimate per
     seed in the same plan (a ``seed`` column is then added).
     ``safety_factor`` scales the required size of the second sample.
+    With ``checkpoint`` the narrow (group, key, value) rows are written once
+    to the shared checkpoint folder and every pass reads them from there.
 
     Returns per-group statistics ``sample_mean, sample_size,
     population_size, theoretical_tol, used_all_data, path`` and the chosen
@@ -116,9 +120,12 @@ def adaptive_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 60,
     seed_list = list(seeds) if seeds is not None else [seed]
 
     rows = df.withColumn("_k", _as_col(key).cast("string")).withColumn("_x", _as_col(value).cast("double"))
-    pop0 = rows.groupBy(*g).agg(F.count("_x").alias("N"), F.avg("_x").alias("pop_mean"))
+    narrow = rows.select(*g, "_k", "_x")
+    if checkpoint:
+        narrow = freeze(spread(narrow))
+    pop0 = narrow.groupBy(*g).agg(F.count("_x").alias("N"), F.avg("_x").alias("pop_mean"))
     pop = pop0.withColumn("_seed", F.explode(F.array(*[F.lit(s) for s in seed_list])))
-    values = rows.where(F.col("_x").isNotNull())
+    values = narrow.where(F.col("_x").isNotNull())
 
     forced = use_all_data or tol == 0
     if forced:
@@ -147,6 +154,10 @@ def adaptive_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 60,
                  .when(need1 >= n_col, F.lit("full_size")))
         d1 = d1.withColumn("path1", path1).withColumn(
             "f2", F.when((F.col("N") > 0) & F.col("path1").isNull(), need1 / n_col))
+        if checkpoint:
+            # one row per group and seed; both the second stage and the
+            # final choice read it, so the pilot runs once
+            d1 = freeze(d1)
 
         fractions2 = d1.where(F.col("f2").isNotNull()).select(*g, "_seed", "f2")
         stage2 = (_null_safe_join(values, fractions2, g, broadcast=broadcast_groups)
@@ -180,7 +191,8 @@ def adaptive_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 60,
     )
 
     chosen = stats.select(*g, "_seed", "path", "f1", "f2")
-    picked = _null_safe_join(values, chosen, g, broadcast=broadcast_groups).where(
+    full_rows = rows.where(F.col("_x").isNotNull())
+    picked = _null_safe_join(full_rows, chosen, g, broadcast=broadcast_groups).where(
         ((F.col("path") == "pilot") & (unit_hash(F.col("_seed"), 1, F.col("_k")) < F.col("f1")))
         | ((F.col("path") == "second") & (unit_hash(F.col("_seed"), 2, F.col("_k")) < F.col("f2")))
         | F.col("path").isin(*FULL_PATHS))
@@ -281,10 +293,10 @@ def smallest_by_hash(df: DataFrame, key, max_rows: int | None, seed: int = DEFAU
     if max_rows is None:
         return df
     k = _as_col(key).cast("string")
-    keyed = df.withColumn("_u0", unit_hash(seed, 0, k)).withColumn("_k0", k)
-    total = df.count()
+    keyed = freeze(df.withColumn("_u0", unit_hash(seed, 0, k)).withColumn("_k0", k))
+    total = keyed.count()
     if total <= max_rows:
-        return df
+        return keyed.drop("_u0", "_k0")
     bound = min(1.0, (max_rows + 8.0 * math.sqrt(max_rows) + 64.0) / total)
     candidates = keyed.where(F.col("_u0") < F.lit(bound))
     if bound < 1.0 and candidates.count() < max_rows:
@@ -318,8 +330,8 @@ def iterative_mean(spark: SparkSession, df: DataFrame, value, key, tol: float =
     """
     if not 0.0 < tol < 1.0:
         raise ValueError("tolerance must lie in (0, 1)")
-    rows = (df.select(_as_col(key).cast("string").alias("_k"), _as_col(value).cast("double").alias("_x"))
-            .where(F.col("_x").isNotNull()))
+    rows = freeze(df.select(_as_col(key).cast("string").alias("_k"), _as_col(value).cast("double").alias("_x"))
+                  .where(F.col("_x").isNotNull()))
     pop = rows.agg(F.count("_x").alias("N"), F.avg("_x").alias("m")).first()
     n_pop, pop_mean = int(pop["N"]), pop["m"]
     if n_pop == 0:

@@ -69,3 +69,31 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     sep = "" if base.endswith("/") else "/"
     return f"{base}{sep}{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+def freeze(df):
+    """Eagerly checkpoint ``df`` into the shared checkpoint folder.
+
+    Later passes over the result read the checkpoint files instead of
+    recomputing the lineage, and a lost executor costs a re-read, not a
+    recomputation from the source tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A frame read from a few large files (or one row group) can arrive in
+    fewer partitions than the cluster has cores; per-row work on it would
+    then run on a few tasks.  Such a frame is redistributed round-robin.
+    A frame that already has enough partitions, as any large input does,
+    is returned unchanged, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.time import event_time
 from eventlens.schema import EVENT_SCHEMA
+from eventlens.session import spread
 from eventlens.sources.validate import classify_line
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
@@ -80,7 +81,7 @@ def _json_checks_udf():
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (first failing check, null when valid) and the parsed
     ``event`` struct (null when the line holds no object)."""
-    checked = lines.withColumn("_c", _json_checks_udf()(F.col("line")))
+    checked = spread(lines).withColumn("_c", _json_checks_udf()(F.col("line")))
     event = F.from_json(F.col("_c.text"), EVENT_SCHEMA)
     checked = checked.withColumn("event", event)
     ident = F.col("event.id")
