@@ -42,54 +42,67 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- rankings -------------------------------------------------------------
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event type (null is a group), top 15."""
     return rankings.event_type_counts(events(spark, data_dir))
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per non-null payload action, across all types, top 15."""
     return rankings.action_counts(events(spark, data_dir))
 
 
 def languages_by_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PullRequestEvent events per base-repository language, top 15."""
     return rankings.languages_by_prs(events(spark, data_dir))
 
 
 def repos_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of any type per repository name, top 15."""
     return rankings.repos_by_events(events(spark, data_dir))
 
 
 def repos_by_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PullRequestEvent events per repository name, top 15."""
     return rankings.repos_by_prs(events(spark, data_dir))
 
 
 def repos_by_new_forks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ForkEvent events per repository name, every repository."""
     return rankings.repos_by_new_forks(events(spark, data_dir))
 
 
 def repos_by_total_forks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest fork count seen on pull-request events per repository, top 15."""
     return rankings.repos_by_total_forks(events(spark, data_dir))
 
 
 def repos_by_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pushes and pushed commits per repository (at least one commit per push), top 15."""
     return rankings.repos_by_pushes(events(spark, data_dir))
 
 
 def repos_by_new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues opened per repository, top 15."""
     return rankings.repos_by_new_issues(events(spark, data_dir))
 
 
 def repos_by_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest open-issue count seen on pull-request events per repository, top 15."""
     return rankings.repos_by_open_issues(events(spark, data_dir))
 
 
 def actors_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with the most events, bots included, top 15."""
     return rankings.actors_by_events(events(spark, data_dir))
 
 
 def repos_by_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories with the most distinct acting accounts, top 15."""
     return rankings.repos_by_distinct_actors(events(spark, data_dir))
 
 
 def language_popularity_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of every type per repository language from the stored catalog, top 15."""
     return rankings.language_popularity_by_events(events(spark, data_dir),
                                                   load(spark, data_dir, CATALOG))
 
@@ -107,64 +120,89 @@ def hourly_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_push_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed commit of each distinct push, with its word count."""
     return derive.flatten_push_commits(events(spark, data_dir))
 
 
 def commit_wordcount_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retained pushes and mean words per commit per repository, top 15."""
     return derive.commit_wordcount_by_repo(events(spark, data_dir))
 
 
 def hourly_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC clock hour and event type."""
     return activity.hourly_event_type_counts(events(spark, data_dir))
 
 
 def top_repos_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest repositories of every UTC clock hour."""
     return activity.top_repos_per_hour(events(spark, data_dir))
 
 
 def top_repos_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest repositories of every event type."""
     return activity.top_repos_per_type(events(spark, data_dir))
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: events, distinct repositories and accounts, pushes, commits."""
     return activity.daily_activity_summary(events(spark, data_dir))
 
 
 def event_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events by type and action, with per-type subtotals and a grand total."""
     return activity.event_counts_rollup(events(spark, data_dir))
 
 
 def issue_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue events per repository split into opened, closed, reopened and other."""
     return activity.issue_action_counts(events(spark, data_dir))
 
 
 def hourly_language_pr_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PullRequestEvent events per base-repository language and UTC hour."""
     return activity.hourly_language_pr_counts(events(spark, data_dir))
 
 
 def commits_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active repository-hours, total and mean commits per UTC hour of day."""
     return activity.commits_per_hour_of_day(derive.hourly_commit_counts(events(spark, data_dir)))
 
 
 def repo_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ten rankings' measures in one wide row per repository."""
     return activity.repo_activity_profile(events(spark, data_dir))
 
 
+def bot_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: events, events by bot accounts, and their share."""
+    return activity.bot_activity_share(events(spark, data_dir))
+
+
+def pr_merge_rate_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per base-repository language: closed pull requests, merged ones, merge rate."""
+    return activity.pr_merge_rate_by_language(events(spark, data_dir))
+
+
 # --- quality and repositories ---------------------------------------------
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event id, repeated deliveries removed, flattened."""
     return quality.dedupe_events(events(spark, data_dir))
 
 
 def event_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time text classified as valid, missing or invalid, with ranges."""
     return quality.event_time_validation(events(spark, data_dir))
 
 
 def push_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing-row counts of five data-quality checks on push events."""
     return quality.push_consistency_check(events(spark, data_dir))
 
 
 def repo_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest base-repository snapshot of pull-request events per repository id."""
     return repos.repo_latest_snapshot(events(spark, data_dir))
 
 
@@ -179,10 +217,12 @@ def merge_repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_rename_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository ids seen under two or more names, with all the names."""
     return repos.repo_rename_report(events(spark, data_dir))
 
 
 def repo_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository id: events, first and last event time, active hours."""
     return repos.repo_activity_span(events(spark, data_dir))
 
 
@@ -273,28 +313,34 @@ def tolerance_coverage_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wordcount_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored estimate of mean words per commit message, as metric rows."""
     return reports.wordcount_tolerance_report(_wordcounts(spark, data_dir), tol=0.2)
 
 
 def hourly_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored per-hour-of-day estimates of mean commits per active repository-hour."""
     return reports.hourly_tolerance_report(_hourly(spark, data_dir), tol=0.2)
 
 
 # --- approximate answers ------------------------------------------------------
 
 def approx_distinct_actors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct acting accounts per repository."""
     return approx.approx_distinct_actors_per_repo(events(spark, data_dir))
 
 
 def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories holding at least 1% of all events, with their counts."""
     return approx.approx_top_repos(events(spark, data_dir))
 
 
 def approx_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per type estimated from a one-in-ten key-hash sample."""
     return approx.approx_event_type_counts(events(spark, data_dir))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of commits per active repository-hour by hour of day."""
     return approx.approx_box_stats(_hourly(spark, data_dir))
 
 
@@ -320,6 +366,7 @@ def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole hours between each valid raw event's hour and its delivery hour."""
     return line_checks.late_event_profile(lines(spark, data_dir))
 
 
@@ -346,4 +393,5 @@ DEFAULT_EVENTS_SQL = "SELECT type AS event_type, count(*) AS number_of_events FR
 
 
 def sql_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller SQL over the stored events registered as the view ``events``."""
     return catalog.sql_over_events(spark, events(spark, data_dir), DEFAULT_EVENTS_SQL)

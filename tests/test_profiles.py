@@ -28,6 +28,8 @@ CASES = [
     (jobs.commits_per_hour_of_day, A.COMMITS_PER_HOUR_OF_DAY_SQL, False),
     (jobs.scan_table, Q.SCAN_TABLE_SQL, False),
     (jobs.repo_activity_profile, A.REPO_ACTIVITY_PROFILE_SQL, False),
+    (jobs.bot_activity_share, A.BOT_ACTIVITY_SHARE_SQL, False),
+    (jobs.pr_merge_rate_by_language, A.PR_MERGE_RATE_BY_LANGUAGE_SQL, False),
     (jobs.dedupe_events, Q.DEDUPE_EVENTS_SQL, False),
     (jobs.event_time_validation, Q.EVENT_TIME_VALIDATION_SQL, False),
     (jobs.push_consistency_check, Q.PUSH_CONSISTENCY_CHECK_SQL, False),
