@@ -395,17 +395,22 @@ def bernoulli_sample(df: DataFrame, key, fraction: float, seed: int = DEFAULT_SE
     return df.where(unit_hash(seed, stage, _as_col(key)) < F.lit(float(fraction)))
 
 
-def _u_sql(seed, stage: int, key: str) -> str:
-    return (f"(CAST(('0x' || substr(md5('{seed}:{stage}:' || {key}), 1, 8)) AS BIGINT)::DOUBLE"
+def _u_sql(seed, stage: int, key: str, seed_sql: str | None = None) -> str:
+    """u(seed, stage, key) in SQL; ``seed_sql`` takes the seed from a column."""
+    text = (f"'{seed}:{stage}:' || {key}" if seed_sql is None
+            else f"CAST({seed_sql} AS VARCHAR) || ':{stage}:' || {key}")
+    return (f"(CAST(('0x' || substr(md5({text}), 1, 8)) AS BIGINT)::DOUBLE"
             f" / 4294967296.0::DOUBLE)")
 
 
 def adaptive_mean_sql(rows_sql: str, key: str, value: str, tol: float = 0.2, pilot: int = 60,
                       seed: int = DEFAULT_SEED, group: str | None = None, score: bool = False,
-                      raw: bool = False) -> str:
+                      raw: bool = False, seed_from_group: bool = False) -> str:
     """Reference SQL (DuckDB) for :func:`adaptive_mean` and, with
     ``score``, :func:`compare_mean`, over the rows of ``rows_sql``.
-    ``raw`` adds the unrounded error and exact mean as ``_error, _pm``."""
+    ``raw`` adds the unrounded error and exact mean as ``_error, _pm``.
+    ``seed_from_group`` takes each group's seed from the group column."""
+    seed_sql = f"v.{group}" if seed_from_group else None
     G = f"{group}, " if group else ""
 
     def on(a: str, b: str) -> str:
@@ -420,7 +425,7 @@ p AS (SELECT {G}count(_x) AS N, avg(_x) AS pm FROM r GROUP BY ALL),
 v AS (SELECT * FROM r WHERE _x IS NOT NULL),
 s1 AS (SELECT {gv}avg(v._x) AS m1, stddev_samp(v._x) AS sd1, count(v._x) AS n1
        FROM v JOIN p ON {on('v', 'p')}
-       WHERE p.N > 0 AND {_u_sql(seed, 1, 'v._k')} < least({pilot}, p.N)::DOUBLE / p.N GROUP BY ALL),
+       WHERE p.N > 0 AND {_u_sql(seed, 1, 'v._k', seed_sql)} < least({pilot}, p.N)::DOUBLE / p.N GROUP BY ALL),
 d1 AS (SELECT p.*, s1.m1, s1.sd1, s1.n1 FROM p LEFT JOIN s1 ON {on('p', 's1')}),
 d2 AS (SELECT *,
   CASE WHEN n1 > 0 AND sd1 IS NOT NULL AND m1 <> 0 THEN {z} * sd1 / (sqrt(n1) * abs(m1)) END AS t1,
@@ -432,7 +437,7 @@ d3 AS (SELECT *, CASE WHEN N = 0 THEN NULL
                       WHEN need1 >= N THEN 'full_size' END AS path1 FROM d2),
 s2 AS (SELECT {gv}avg(v._x) AS m2, stddev_samp(v._x) AS sd2, count(v._x) AS n2
        FROM v JOIN d3 ON {on('v', 'd3')}
-       WHERE d3.N > 0 AND d3.path1 IS NULL AND {_u_sql(seed, 2, 'v._k')} < d3.need1 / d3.N GROUP BY ALL),
+       WHERE d3.N > 0 AND d3.path1 IS NULL AND {_u_sql(seed, 2, 'v._k', seed_sql)} < d3.need1 / d3.N GROUP BY ALL),
 d4 AS (SELECT d3.*, s2.m2, s2.sd2, s2.n2 FROM d3 LEFT JOIN s2 ON {on('d3', 's2')}),
 d5 AS (SELECT *,
   CASE WHEN n2 > 0 AND sd2 IS NOT NULL AND m2 <> 0 THEN {z} * sd2 / (sqrt(n2) * abs(m2)) END AS t2
@@ -533,3 +538,14 @@ WORDCOUNT_CAPPED_SQL = (f"SELECT * FROM ({_wordcount_sql()}) "
 
 HOURLY_CAPPED_SQL = (f"SELECT * FROM ({HOURLY_KEYED_SQL}) "
                      f"ORDER BY {_u_sql(DEFAULT_SEED, 0, 'k')}, k LIMIT 40000")
+
+
+def _coverage_sql() -> str:
+    seeded = f"SELECT w.*, s.seed FROM ({_wordcount_sql()}) w, range(1, 101) s(seed)"
+    scored = adaptive_mean_sql(seeded, "id", "avg_commit_wordcount", 0.2, 30, group="seed",
+                               score=True, raw=True, seed_from_group=True)
+    return (f"SELECT path, count(*) AS runs, count(*) FILTER (WHERE _error <= 0.2) AS within_tolerance, "
+            f"avg(_error) AS mean_error FROM ({scored}) GROUP BY path")
+
+
+TOLERANCE_COVERAGE_STUDY_SQL = _coverage_sql()

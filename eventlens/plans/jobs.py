@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.sampling import repo_hour_key
+from eventlens.functions.sql import event_time_sql
 from eventlens.operators import activity, approx, derive, estimate, quality, rankings, reports, repos, studies
 from eventlens.schema import flatten_events
 from eventlens.plans import batch, catalog
@@ -391,6 +392,12 @@ def run_named_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # Text the SQL entry point runs when none is given: events per type.
 DEFAULT_EVENTS_SQL = "SELECT type AS event_type, count(*) AS number_of_events FROM events GROUP BY type"
 
+# Reference SQL (DuckDB) for the entry points above.
+SQL_OVER_EVENTS_SQL = DEFAULT_EVENTS_SQL.replace("FROM events", "FROM activity_events")
+RUN_NAMED_QUERY_SQL = rankings.LANGUAGES_BY_PRS_SQL.replace("LIMIT 15", "LIMIT 10")
+PARTITIONED_EVENT_STORE_SQL = quality.SCAN_TABLE_SQL.replace(
+    "FROM activity_events", f", CAST({event_time_sql()} AS DATE) AS event_date FROM activity_events")
+
 
 def sql_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller SQL over the stored events registered as the view ``events``."""
