@@ -79,8 +79,9 @@ def _json_checks_udf():
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` (first failing check, null when valid) and the parsed
-    ``event`` struct (null when the line holds no object)."""
+    """Add ``reason`` (first failing check, null when valid), the parsed
+    ``event`` struct (null when the line holds no object) and ``_text``,
+    the JSON text the event was parsed from."""
     checked = spread(lines).withColumn("_c", _json_checks_udf()(F.col("line")))
     event = F.from_json(F.col("_c.text"), EVENT_SCHEMA)
     checked = checked.withColumn("event", event)
@@ -88,7 +89,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_c.reason").isNotNull(), F.col("_c.reason"))
               .when(ident.isNull() | (ident == ""), F.lit("no_id"))
               .when(event_time(F.col("event.created_at")).isNull(), F.lit("bad_time")))
-    return checked.withColumn("reason", reason).drop("_c")
+    return checked.withColumn("reason", reason).withColumn("_text", F.col("_c.text")).drop("_c")
 
 
 def quarantine_event_lines(lines: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions.time import event_time
 from eventlens.operators.repos import merge_repo_catalog, repo_latest_snapshot
@@ -99,32 +100,56 @@ def stream_event_ingest(spark: SparkSession, source: str, events_at: str, quaran
     return _run(_start(checked, settings, handle), wait)
 
 
+FIRST_DELIVERY_SCHEMA = "id string, text string"
+SEEN_SCHEMA = "seen boolean"
+
+
+def _first_unseen_fn():
+    """The per-id state function, built in a closure so it is shipped to
+    the Python workers by value."""
+
+    def first_unseen(key, batches, state):
+        # emit the earliest delivery in this batch unless an earlier batch
+        # already emitted the id, and remember that the id was seen
+        import pandas as pd
+
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(["_delivered", "file_name", "line_no"], na_position="last", kind="stable")
+        first = rows.iloc[:1]
+        state.update((True,))
+        yield pd.DataFrame({"id": first["id"].to_numpy(), "text": first["text"].to_numpy()})
+
+    return first_unseen
+
+
 def stream_dedupe_events(spark: SparkSession, source: str, events_at: str,
                          settings: StreamSettings, wait: bool = True) -> StreamingQuery:
     """Store the first delivery of each event id; later deliveries, however
     late, add nothing.
 
-    Within a batch the first delivery is chosen by delivery hour, file name
-    and line number; across batches files arrive in delivery order, and a
-    batch keeps only ids no earlier batch stored.  The earlier batches'
-    ids are read by partition, excluding the batch being written, so a
-    replayed batch rewrites exactly what it wrote before.
+    Which ids were already stored is keyed state of the stream (one flag per
+    id, kept in the state store and checkpointed), so each batch costs work
+    in proportion to its own size, never to the history.  Within a batch the
+    copies of an id are ordered by delivery hour, file name and line number,
+    and the first is kept.  Lines are parsed after the choice, so the state
+    step only moves the id, the order key and the line text.
     """
     checked = check_lines(stream_lines(spark, source, settings.max_files_per_trigger))
-    valid = checked.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", delivery_hour(F.col("file_name")).alias("_delivered"),
-        *nested(F.col("event")))
+    keyed = checked.where(F.col("reason").isNull()).select(
+        F.col("event.id").alias("id"),
+        delivery_hour(F.col("file_name")).cast("long").alias("_delivered"),
+        "file_name", "line_no", F.col("_text").alias("text"))
+    firsts = (keyed.groupBy("id")
+              .applyInPandasWithState(_first_unseen_fn(), FIRST_DELIVERY_SCHEMA, SEEN_SCHEMA,
+                                      "append", GroupStateTimeout.NoTimeout))
+    parsed = firsts.select(*nested(F.from_json(F.col("text"), EVENT_SCHEMA)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        order = Window.partitionBy("id").orderBy(F.col("_delivered").asc_nulls_last(), "file_name", "line_no")
-        firsts = (batch.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1)
-                  .select(*_event_cols()))
-        if table_exists(spark, events_at):
-            earlier = (spark.read.parquet(events_at).where(F.col(BATCH_ID) != batch_id).select("id"))
-            firsts = firsts.join(earlier, "id", "left_anti")
-        firsts.write.mode("overwrite").parquet(_batch_dir(events_at, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_dir(events_at, batch_id))
 
-    return _run(_start(valid, settings, handle), wait)
+    return _run(_start(parsed, settings, handle), wait)
 
 
 # --- running aggregates -------------------------------------------------------------

@@ -131,3 +131,17 @@ def test_catalog_upsert_matches_batch_merge(spark, scratch, data_dir):
         LN.valid_events(_all_lines(spark, FILES)))))
     assert sorted(got) == sorted(want)
     assert [r[1] for r in got] == ["o/r2"]
+
+
+def test_dedupe_restart_ignores_late_copies(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "firsts")
+    settings = _settings(scratch, "ckpt")
+    _deliver(src, FILES[:1])
+    S.stream_dedupe_events(spark, src, out, settings)
+    # a later run sees copies of ids stored in the first run, and new ids
+    late = [("2026-03-14-9-s000.json.gz", [_event("a", "2026-03-14T05:06:07.000Z"), _event("z", "2026-03-14T09:00:00Z")])]
+    _deliver(src, FILES[1:] + late, start=1_700_002_000)
+    S.stream_dedupe_events(spark, src, out, settings)
+    rows = S.stored_stream_events(spark, out).collect()
+    assert sorted(r.id for r in rows) == list("abcdefgh") + ["z"]
+    assert [r.created_at for r in rows if r.id == "a"] == ["2026-03-14T05:06:07Z"]
