@@ -106,18 +106,3 @@ FLAT_EVENT_COLUMNS = [f.name for f in flat_schema().fields]
 def flatten_events(events: DataFrame) -> DataFrame:
     """Nested events to one column per leaf field (see :func:`flat_columns`)."""
     return events.select(*flat_columns(EVENT_SCHEMA))
-
-
-def conform_events(events: DataFrame) -> DataFrame:
-    """Cast a nested event frame to exactly :data:`EVENT_SCHEMA`.
-
-    Fields missing from the input become null; extra fields are dropped.
-    """
-    have = {f.name: f.dataType for f in events.schema.fields}
-    cols = []
-    for field in EVENT_SCHEMA.fields:
-        if field.name in have:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return events.select(*cols)

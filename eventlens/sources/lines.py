@@ -39,8 +39,7 @@ from eventlens.schema import EVENT_SCHEMA
 from eventlens.session import spread
 from eventlens.sources.validate import classify_line
 
-LINE_COLUMNS = ("file_name", "line_no", "line")
-
+# Reasons a line fails, in the order they are checked.
 REASONS = ("blank", "not_json", "not_object", "bad_field", "no_id", "bad_time")
 
 
