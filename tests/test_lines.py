@@ -148,9 +148,7 @@ def test_reasons_on_odd_lines(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_reasons_match_model_on_tables(spark, folder):
-    from conftest import sf_dir
-
-    path = os.path.join(sf_dir(folder), "event_lines.parquet")
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "event_lines.parquet")
     lines = spark.read.parquet(path)
     got = {(r.file_name, r.line_no): r.reason for r in LN.check_lines(lines).select(
         "file_name", "line_no", "reason").collect()}
