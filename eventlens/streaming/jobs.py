@@ -115,11 +115,13 @@ def _first_unseen_fn():
 
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["_delivered", "file_name", "line_no"], na_position="last", kind="stable")
-        first = rows.iloc[:1]
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["_delivered", "file_name", "line_no"], na_position="last",
+                                    kind="stable")
         state.update((True,))
-        yield pd.DataFrame({"id": first["id"].to_numpy(), "text": first["text"].to_numpy()})
+        yield rows.iloc[:1][["id", "text"]]
 
     return first_unseen
 

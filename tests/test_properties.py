@@ -77,3 +77,27 @@ def test_estimates_meet_tolerance_at_nominal_rate(spark, data_dir):
     runs = sum(r.runs for r in rows)
     within = sum(r.within_tolerance for r in rows)
     assert runs == 100 and within >= 90
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    from collections import Counter
+
+    from eventlens.operators import rankings
+
+    # made-up events: one repository holds a third of all rows
+    names = ["hot/repo" if i % 3 == 0 else f"r{i % 97}/x" for i in range(30000)]
+    rows = [(str(i), "PushEvent", (n, 1), (i % 5,)) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "id string, type string, repo struct<name:string, id:int>, "
+                                     "payload struct<size:int>").repartition(16)
+    got = dict((r.repository, r.total_number_of_events) for r in rankings.repos_by_events(df, k=None).collect())
+    assert got == dict(Counter(names))
+    plan = rankings.repos_by_events(df)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+
+    values = df.select("id", F.col("repo.name").alias("g"), F.col("payload.size").cast("double").alias("x"))
+    grouped = {r.g: r for r in E.adaptive_mean(values, "x", F.col("id"), tol=0.05, pilot=30,
+                                                groups=["g"]).stats.collect()}
+    hot = values.where(F.col("g") == "hot/repo")
+    alone = E.adaptive_mean(hot, "x", F.col("id"), tol=0.05, pilot=30).stats.first()
+    mine = grouped["hot/repo"]
+    assert (mine.path, mine.sample_size, mine.sample_mean) == (alone.path, alone.sample_size, alone.sample_mean)
