@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.sampling import repo_hour_key
 from eventlens.functions.sql import event_time_sql
-from eventlens.operators import activity, approx, derive, estimate, quality, rankings, reports, repos, studies
+from eventlens.operators import (activity, approx, derive, estimate, quality, rankings, reports, repos,
+                                 sessions, studies)
 from eventlens.schema import flatten_events
 from eventlens.plans import batch, catalog
 from eventlens.session import ensure_utc, fresh_dir
@@ -185,6 +186,16 @@ def pr_merge_rate_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.pr_merge_rate_by_language(events(spark, data_dir))
 
 
+def repo_push_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of pushes per repository, split by gaps of 30 minutes or more."""
+    return sessions.repo_push_sessions(events(spark, data_dir))
+
+
+def actor_repo_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: events, distinct repositories and the busiest one's share."""
+    return sessions.actor_repo_reach(events(spark, data_dir))
+
+
 # --- quality and repositories ---------------------------------------------
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from eventlens.operators import activity as A
 from eventlens.operators import derive as D
 from eventlens.operators import quality as Q
 from eventlens.operators import repos as RP
+from eventlens.operators import sessions as SE
 from eventlens.plans import jobs
 
 
@@ -30,6 +31,8 @@ CASES = [
     (jobs.repo_activity_profile, A.REPO_ACTIVITY_PROFILE_SQL, False),
     (jobs.bot_activity_share, A.BOT_ACTIVITY_SHARE_SQL, False),
     (jobs.pr_merge_rate_by_language, A.PR_MERGE_RATE_BY_LANGUAGE_SQL, False),
+    (jobs.repo_push_sessions, SE.REPO_PUSH_SESSIONS_SQL, False),
+    (jobs.actor_repo_reach, SE.ACTOR_REPO_REACH_SQL, False),
     (jobs.dedupe_events, Q.DEDUPE_EVENTS_SQL, False),
     (jobs.event_time_validation, Q.EVENT_TIME_VALIDATION_SQL, False),
     (jobs.push_consistency_check, Q.PUSH_CONSISTENCY_CHECK_SQL, False),
