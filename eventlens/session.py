@@ -16,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # remove reliable-checkpoint files once nothing references them, so the
+    # shared folder does not fill up with the estimators' checkpoints
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # keyed stream state (one entry per event id for de-duplication) can
     # outgrow executor memory; RocksDB keeps it on local disk
     "spark.sql.streaming.stateStore.providerClass":

@@ -293,3 +293,11 @@ def test_reports_match_sql(spark, data_dir, duck, odd_dir, duck_odd):
     for folder, con in ((data_dir, duck), (odd_dir, duck_odd)):
         assert_same(jobs.wordcount_tolerance_report(spark, folder), con, RR.WORDCOUNT_TOLERANCE_REPORT_SQL)
         assert_same(jobs.hourly_tolerance_report(spark, folder), con, RR.HOURLY_TOLERANCE_REPORT_SQL)
+
+
+def test_grouped_estimate_needs_both_columns(spark):
+    df = spark.createDataFrame([(1.0, 2, "k")], "x double, g int, k string")
+    with pytest.raises(ValueError):
+        E.compare_mean_by_group(df, "missing", "g", key=F.col("k"))
+    with pytest.raises(ValueError):
+        E.compare_mean_by_group(df, "x", "missing", key=F.col("k"))
