@@ -549,3 +549,43 @@ def _coverage_sql() -> str:
 
 
 TOLERANCE_COVERAGE_STUDY_SQL = _coverage_sql()
+
+
+def iterative_mean_sql(rows_sql: str, key: str, value: str, tol: float = 0.2, pilot: int = 60,
+                       max_rounds: int = 10, seed: int = DEFAULT_SEED) -> str:
+    """Reference SQL (DuckDB) for :func:`iterative_mean`, one CTE per round."""
+    z = "1.96::DOUBLE"
+    nxt = "(CASE WHEN need IS NULL THEN pop_n::DOUBLE ELSE least(pop_n::DOUBLE, need) END)"
+    parts = [f"src AS ({rows_sql})",
+             f"v AS (SELECT CAST({key} AS VARCHAR) AS _k, CAST({value} AS DOUBLE) AS _x FROM src "
+             f"WHERE {value} IS NOT NULL)",
+             "p AS (SELECT count(_x) AS pop_n, avg(_x) AS pm FROM v)",
+             f"r1 AS (SELECT 1 AS r, pop_n, pm, least({pilot}, pop_n)::DOUBLE / pop_n AS f FROM p WHERE pop_n > 0)"]
+    for r in range(1, max_rounds + 1):
+        parts.append(
+            f"s{r} AS (SELECT avg(v._x) AS m, stddev_samp(v._x) AS sd, count(v._x) AS cnt FROM v, r{r} "
+            f"WHERE {_u_sql(seed, r, 'v._k')} < r{r}.f)")
+        parts.append(
+            f"e{r} AS (SELECT r{r}.*, s{r}.*, "
+            f"CASE WHEN sd IS NOT NULL AND m <> 0 AND cnt > 0 THEN {z} * sd / (sqrt(cnt) * abs(m)) END AS t, "
+            f"CASE WHEN sd IS NOT NULL AND m <> 0 THEN pow({z} * sd / (m * {float(tol)}::DOUBLE), 2) END AS need "
+            f"FROM r{r}, s{r})")
+        parts.append(
+            f"d{r} AS (SELECT *, {nxt} AS nxt, "
+            f"CASE WHEN t <= {float(tol)} THEN 'met' WHEN cnt = pop_n THEN 'all_rows' "
+            f"WHEN {nxt} <= cnt THEN 'no_growth' END AS path FROM e{r})")
+        if r < max_rounds:
+            parts.append(f"r{r + 1} AS (SELECT {r + 1} AS r, pop_n, pm, nxt / pop_n AS f "
+                         f"FROM d{r} WHERE path IS NULL)")
+    stops = " UNION ALL ".join(
+        f"SELECT r AS rounds, m AS sample_mean, cnt AS sample_size, t AS theoretical_tol, "
+        f"cnt = pop_n AS used_all_data, path FROM d{r} WHERE path IS NOT NULL" for r in range(1, max_rounds + 1))
+    final = (f"SELECT CAST(rounds AS INTEGER) AS rounds, sample_mean, CAST(sample_size AS BIGINT) AS sample_size, "
+             f"theoretical_tol, used_all_data, path FROM ({stops} "
+             f"UNION ALL SELECT {max_rounds}, pm, pop_n, 0.0, TRUE, 'max_rounds' FROM d{max_rounds} "
+             f"WHERE path IS NULL "
+             f"UNION ALL SELECT 0, NULL, 0, NULL, NULL, NULL FROM p WHERE pop_n = 0)")
+    return "WITH " + ",\n".join(parts) + "\n" + final
+
+
+ITERATIVE_MEAN_SQL = iterative_mean_sql(_wordcount_sql(), "id", "avg_commit_wordcount", 0.2, 60)

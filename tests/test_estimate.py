@@ -279,6 +279,7 @@ REGISTERED = [
     (jobs.compare_mean_by_group, E.COMPARE_MEAN_BY_GROUP_SQL),
     (jobs.group_box_stats, E.GROUP_BOX_STATS_SQL),
     (jobs.bernoulli_sample, E.BERNOULLI_SAMPLE_SQL),
+    (jobs.iterative_mean, E.ITERATIVE_MEAN_SQL),
 ]
 
 
@@ -301,3 +302,10 @@ def test_grouped_estimate_needs_both_columns(spark):
         E.compare_mean_by_group(df, "missing", "g", key=F.col("k"))
     with pytest.raises(ValueError):
         E.compare_mean_by_group(df, "x", "missing", key=F.col("k"))
+
+
+@pytest.mark.parametrize("tol", [0.2, 0.05, 0.01])
+def test_iterative_mean_matches_sql(spark, data_dir, duck, tol):
+    wc = _wordcounts(spark, data_dir)
+    sql = E.iterative_mean_sql(D.COMMIT_WORDCOUNT_SQL, "id", "avg_commit_wordcount", tol, 60)
+    assert_same(E.iterative_mean(spark, wc, "avg_commit_wordcount", F.col("id"), tol=tol), duck, sql)
