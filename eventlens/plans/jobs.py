@@ -18,7 +18,7 @@ from eventlens.operators import (activity, approx, derive, estimate, quality, ra
 from eventlens.schema import flatten_events
 from eventlens.plans import batch, catalog
 from eventlens.session import ensure_utc, fresh_dir
-from eventlens.sources import lines as line_checks
+from eventlens.sources import lines as raw_lines
 from eventlens.sources import tables
 
 EVENTS = "activity_events"
@@ -366,12 +366,12 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot become clean events, with their first failing
     reason; stored as a side table, with the valid lines stored as events."""
-    checked = line_checks.check_lines(lines(spark, data_dir)).persist()
+    checked = raw_lines.check_lines(lines(spark, data_dir)).persist()
     try:
         bad = store(spark, "quarantine", checked.where(F.col("reason").isNotNull())
                     .select("file_name", "line_no", "reason", "line"))
         store(spark, "valid_events", checked.where(F.col("reason").isNull())
-              .select(*line_checks.nested(F.col("event"))))
+              .select(*raw_lines.nested(F.col("event"))))
     finally:
         checked.unpersist()
     return bad
@@ -379,7 +379,7 @@ def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole hours between each valid raw event's hour and its delivery hour."""
-    return line_checks.late_event_profile(lines(spark, data_dir))
+    return raw_lines.late_event_profile(lines(spark, data_dir))
 
 
 def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
