@@ -176,6 +176,11 @@ def repo_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.repo_activity_profile(events(spark, data_dir))
 
 
+def daily_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull-request events per language and UTC day, with the day-on-day change."""
+    return activity.daily_language_trend(events(spark, data_dir))
+
+
 def bot_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: events, events by bot accounts, and their share."""
     return activity.bot_activity_share(events(spark, data_dir))

@@ -30,6 +30,7 @@ CASES = [
     (jobs.scan_table, Q.SCAN_TABLE_SQL, False),
     (jobs.repo_activity_profile, A.REPO_ACTIVITY_PROFILE_SQL, False),
     (jobs.bot_activity_share, A.BOT_ACTIVITY_SHARE_SQL, False),
+    (jobs.daily_language_trend, A.DAILY_LANGUAGE_TREND_SQL, False),
     (jobs.pr_merge_rate_by_language, A.PR_MERGE_RATE_BY_LANGUAGE_SQL, False),
     (jobs.repo_push_sessions, SE.REPO_PUSH_SESSIONS_SQL, False),
     (jobs.actor_repo_reach, SE.ACTOR_REPO_REACH_SQL, False),
