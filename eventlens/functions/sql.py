@@ -8,7 +8,7 @@ engine over the same tables.
 from __future__ import annotations
 
 from eventlens.functions.text import OUTER_WHITESPACE
-from eventlens.schema import EVENT_SCHEMA, _leaves
+from eventlens.schema import EVENT_SCHEMA, schema_leaves
 
 # The stripped white-space characters, spelled as chr() calls.
 WHITESPACE_SQL = "||".join(f"chr({ord(c)})" for c in OUTER_WHITESPACE)
@@ -40,7 +40,7 @@ def mean_words_sql(commits: str = "payload.commits") -> str:
 def flat_select_sql() -> str:
     """Select list that flattens nested events, one column per leaf."""
     parts = []
-    for path, _dtype, in_array in _leaves(EVENT_SCHEMA, [], False):
+    for path, _dtype, in_array in schema_leaves(EVENT_SCHEMA, [], False):
         name = "_".join(path)
         quoted = [f'"{p}"' for p in path]
         if in_array:

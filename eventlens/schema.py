@@ -65,13 +65,13 @@ PULL_REQUEST_TYPES = ("PullRequestEvent", "PullRequestReviewEvent",
                       "PullRequestReviewCommentEvent")
 
 
-def _leaves(dtype: T.DataType, path: list[str], in_array: bool):
+def schema_leaves(dtype: T.DataType, path: list[str], in_array: bool):
     """Yield (path, leaf type, under an array) for every leaf of a type."""
     if isinstance(dtype, T.StructType):
         for field in dtype.fields:
-            yield from _leaves(field.dataType, path + [field.name], in_array)
+            yield from schema_leaves(field.dataType, path + [field.name], in_array)
     elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-        yield from _leaves(dtype.elementType, path, True)
+        yield from schema_leaves(dtype.elementType, path, True)
     else:
         yield path, dtype, in_array
 
@@ -85,7 +85,7 @@ def flat_columns(schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
     is null; the array is null when ``commits`` is null.
     """
     cols = []
-    for path, _dtype, _in_array in _leaves(schema, [], False):
+    for path, _dtype, _in_array in schema_leaves(schema, [], False):
         dotted = ".".join(f"`{p}`" for p in path)
         cols.append(F.col(dotted).alias("_".join(path)))
     return cols
@@ -94,7 +94,7 @@ def flat_columns(schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
 def flat_schema(schema: T.StructType = EVENT_SCHEMA) -> T.StructType:
     """The schema that :func:`flatten_events` produces."""
     fields = []
-    for path, dtype, in_array in _leaves(schema, [], False):
+    for path, dtype, in_array in schema_leaves(schema, [], False):
         leaf = T.ArrayType(dtype, True) if in_array else dtype
         fields.append(T.StructField("_".join(path), leaf, True))
     return T.StructType(fields)
