@@ -33,11 +33,17 @@ BATCH_ID = "batch_id"
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a streaming job keeps its progress, and how it triggers."""
+    """Where a streaming job keeps its progress, and how it triggers.
+
+    ``state_partitions`` sets the number of partitions of the stream's
+    shuffles and state, which is fixed when the checkpoint is first
+    started; None keeps the session's ``spark.sql.shuffle.partitions``.
+    """
 
     checkpoint: str
     max_files_per_trigger: int | None = None
     processing_time: str | None = None
+    state_partitions: int | None = None
 
 
 def stream_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,7 +62,16 @@ def _start(df: DataFrame, settings: StreamSettings, handler, mode: str = "append
         writer = writer.trigger(processingTime=settings.processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if settings.state_partitions is None:
+        return writer.start()
+    # the stream copies the session settings when it starts
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(settings.state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
