@@ -9,7 +9,7 @@ Documents with equal sets are one class from the start.  Classes that share a
 table key are candidates; their full sets are compared.  First each class is
 compared with the most central of its neighbours, which joins most groups of
 copies.  Then only classes that share a key but not yet a component are
-compared, less those that the triangle inequality rules out.
+compared, less those that what is known of both rules out.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ MEMBERS = 9        # minhash groups in each collection; MEMBERS ** 2 tables
 GROUP = 2          # minhashes in each group
 # A pair as similar as asked agrees in fewer than 3 tables once in 5,000 times.
 LEAST_TABLES = 3
+OFTEN = 4          # tables that unlike pairs hardly share
 
 FILTER_BITS = 1 << 26
 
@@ -139,24 +140,30 @@ def id_filter(ids: DataFrame):
 
 
 def compared(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """``a, b, common, total``: sizes of intersection and union of each pair's full sets."""
+    """``a, b, common, total, beyond`` from each pair's full sets.
+
+    ``common`` and ``total`` are the sizes of intersection and union; ``beyond``
+    lists what ``b`` has and ``a`` has not, unless little is common.
+    """
     @F.arrow_udf("binary")
     def full_set(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(SPACED_WORDS)
         for column in columns:
             yield pa.array((s.tobytes() for s in shingle_sets(column, words, hasher)), pa.binary(), size=len(column))
 
-    @F.arrow_udf("struct<common:bigint,total:bigint>")
+    @F.arrow_udf("struct<common:bigint,total:bigint,beyond:array<bigint>>")
     def overlap(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in columns:
-            found = []
+            found, beyond = [], []
             for x, y in zip(left, right):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 found.append((common, len(both) - common))
+                beyond.append(np.setdiff1d(y, x, assume_unique=True).view(np.int64) if 2 * common >= len(y) else None)
             common, total = np.array(found, np.int64).reshape(-1, 2).T
-            yield pa.StructArray.from_arrays([pa.array(common), pa.array(total)], ["common", "total"])
+            yield pa.StructArray.from_arrays([pa.array(common), pa.array(total), pa.array(beyond, pa.list_(pa.int64()))],
+                                             ["common", "total", "beyond"])
 
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
@@ -164,7 +171,7 @@ def compared(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
             .select(F.col("doc_id").alias("id"), full_set.asNondeterministic()("text").alias("set")))
     of = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
     return (pairs.join(of("b"), "b").join(of("a"), "a")
-            .select("a", "b", overlap("set_a", "set_b").alias("o")).select("a", "b", "o.common", "o.total"))
+            .select("a", "b", overlap.asNondeterministic()("set_a", "set_b").alias("o")).select("a", "b", "o.*"))
 
 
 def alike(left: Column, right: Column) -> Column:
@@ -176,7 +183,7 @@ def central_pairs(keys: DataFrame, classes: DataFrame) -> DataFrame:
     """For each class that shares keys, the neighbour to compare it with first.
 
     Central classes sit in large buckets.  Every bucket puts its most central
-    class forward; each class takes the one that it meets most often.
+    class forward; each class takes the most central one that it meets often.
     """
     sizes = keys.groupBy("key").agg(F.count("*").alias("members"))
     rank = keys.join(sizes, "key").groupBy("id").agg(F.sum("members").alias("rank"))
@@ -185,22 +192,29 @@ def central_pairs(keys: DataFrame, classes: DataFrame) -> DataFrame:
     met = (ranked.join(leaders, "key").where(alike(F.col("n_shingles"), F.col("top.n_shingles")))
            .groupBy("id", (-F.col("top.minus")).alias("leader")).agg(F.count("*").alias("met"), F.max("top.rank").alias("rank"))
            .where("id <> leader"))
-    return met.groupBy("id").agg(F.max(F.struct("met", "rank", (-F.col("leader")).alias("minus")))["minus"].alias("minus")).select(
-        (-F.col("minus")).alias("a"), F.col("id").alias("b"))
+    choice = F.struct(F.col("met") >= OFTEN, "rank", "met", (-F.col("leader")).alias("minus"))
+    return met.groupBy("id").agg(F.max(choice)["minus"].alias("minus")).select((-F.col("minus")).alias("a"),
+                                                                              F.col("id").alias("b"))
 
 
 def remaining_pairs(keys: DataFrame, classes: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that share enough keys but no component and were not compared yet.
 
-    One minus the similarity is a metric.  With both distances to a common
-    leader known, their difference bounds the pair's own distance from below.
+    Two classes that were compared with the same leader share at most what
+    each shares with it, and those of their other shingles that some class
+    besides has too.  Where that can't suffice, the pair is left out: most
+    copies with changes of their own needn't be compared with one another.
     """
-    limit = 1 - SIMILAR_PERCENT / 100 + 1e-9
-    far = first.select(F.col("b").alias("id"), F.col("a").alias("leader"), (1 - F.col("common") / F.col("total")).alias("far"))
+    other = first.select("a", "b", F.explode("beyond").alias("shingle"))
+    again = other.groupBy("a", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    again = other.join(again, ["a", "shingle"]).groupBy("b").agg(F.count("*").alias("again"))
+    known = first.join(again, "b", "left").select(
+        F.col("b").alias("id"), F.col("a").alias("leader"), F.col("common").alias("inside"),
+        F.when(F.col("beyond").isNotNull(), F.coalesce("again", F.lit(0))).alias("again"))
     labelled = (keys.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    facts = classes.select("id", "n_shingles", "left", "right").join(far, "id", "left")
+    facts = classes.select("id", "n_shingles", "left", "right").join(known, "id", "left")
     rows = labelled.join(mixed.select("key"), "key").join(facts, "id")
     x, y = rows.alias("x"), rows.alias("y")
     of = lambda side, name: F.col(f"{side}.{name}")
@@ -208,7 +222,9 @@ def remaining_pairs(keys: DataFrame, classes: DataFrame, first: DataFrame, group
     count = lambda name: F.size(F.filter(equal(name), lambda same: same))
     # a pair meets in every table whose two members agree; the first one counts
     home = (F.array_position(equal("left"), True) - 1) * MEMBERS + F.array_position(equal("right"), True) - 1
-    apart = (of("x", "leader") == of("y", "leader")) & (F.abs(of("x", "far") - of("y", "far")) > limit)
+    most = F.least(of("x", "inside"), of("y", "inside")) + F.least(of("x", "again"), of("y", "again"))
+    apart = ((of("x", "leader") == of("y", "leader")) & of("x", "again").isNotNull() & of("y", "again").isNotNull()
+             & (100 * most < SIMILAR_PERCENT * (of("x", "n_shingles") + of("y", "n_shingles") - most)))
     compared_before = (of("x", "leader").eqNullSafe(of("y", "id")) | of("y", "leader").eqNullSafe(of("x", "id")))
     return (x.join(y, (of("x", "key") == of("y", "key")) & (of("x", "id") < of("y", "id"))
                    & (of("x", "component") != of("y", "component")) & alike(of("x", "n_shingles"), of("y", "n_shingles"))
