@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.sampling import unit_hash
 from eventlens.functions.stats import Z_95, relative_half_width, required_size, round_half_up
-from eventlens.session import freeze, spread
+from eventlens.session import freeze
 
 FULL_PATHS = ("full_size", "full_miss", "forced")
 DEFAULT_SEED = 42
@@ -122,7 +122,7 @@ def adaptive_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 60,
     rows = df.withColumn("_k", _as_col(key).cast("string")).withColumn("_x", _as_col(value).cast("double"))
     narrow = rows.select(*g, "_k", "_x")
     if checkpoint:
-        narrow = freeze(spread(narrow))
+        narrow = freeze(narrow)
     pop0 = narrow.groupBy(*g).agg(F.count("_x").alias("N"), F.avg("_x").alias("pop_mean"))
     pop = pop0.withColumn("_seed", F.explode(F.array(*[F.lit(s) for s in seed_list])))
     values = narrow.where(F.col("_x").isNotNull())
@@ -137,9 +137,11 @@ def adaptive_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 60,
         n_col = F.col("N").cast("double")
         f1 = F.when(F.col("N") > 0, F.least(F.lit(float(pilot)), n_col) / n_col)
         fractions1 = pop0.select(*g, "N").withColumn("f1", f1)
+        # a row is copied only for the seeds whose pilot takes it
+        taking = F.filter(F.array(*[F.lit(s) for s in seed_list]),
+                          lambda s: unit_hash(s, 1, F.col("_k")) < F.col("f1"))
         stage1 = (_null_safe_join(values, fractions1, g, broadcast=broadcast_groups)
-                  .withColumn("_seed", F.explode(F.array(*[F.lit(s) for s in seed_list])))
-                  .where(unit_hash(F.col("_seed"), 1, F.col("_k")) < F.col("f1")))
+                  .withColumn("_seed", F.explode(taking)))
         s1 = stage1.groupBy(*g, "_seed").agg(*_stats_agg())
         s1 = s1.select(*g, "_seed", F.col("m").alias("m1"), F.col("sd").alias("sd1"), F.col("n").alias("n1"))
         d1 = _null_safe_join(pop, s1, g + ["_seed"], "left", broadcast=broadcast_groups)
@@ -253,22 +255,23 @@ def compare_mean(df: DataFrame, value, key, tol: float = 0.2, pilot: int = 30,
 
 def compare_mean_by_group(df: DataFrame, target_col: str, category_col: str, key,
                           transform=None, tol: float = 0.2, pilot: int = 30,
-                          max_groups: int | None = 3, seed: int = DEFAULT_SEED,
+                          max_groups: int | None = None, seed: int = DEFAULT_SEED,
                           group_name: str = "category", keep_unrounded: bool = False) -> Estimate:
     """:func:`compare_mean` separately per value of a derived category.
 
     The category is ``transform(col(category_col))`` (the column itself when
-    ``transform`` is None).  Groups are the distinct non-null categories;
-    the ``max_groups`` smallest are estimated, or all when it is None.
+    ``transform`` is None).  All groups are estimated, a null category last;
+    with ``max_groups``, only that many of the smallest non-null categories.
     Both named columns must exist.
     """
     missing = [c for c in (target_col, category_col) if c not in df.columns]
     if missing:
         raise ValueError(f"columns {missing} not found in {df.columns}")
     cat = F.col(category_col) if transform is None else transform(F.col(category_col))
-    rows = df.withColumn(group_name, cat).where(F.col(group_name).isNotNull())
+    rows = df.withColumn(group_name, cat)
     bounded = max_groups is not None
     if bounded:
+        rows = rows.where(F.col(group_name).isNotNull())
         chosen = (rows.select(group_name).distinct()
                   .orderBy(F.col(group_name).asc()).limit(max_groups))
         rows = rows.join(F.broadcast(chosen), group_name, "left_semi")
@@ -293,12 +296,12 @@ def smallest_by_hash(df: DataFrame, key, max_rows: int | None, seed: int = DEFAU
     if max_rows is None:
         return df
     k = _as_col(key).cast("string")
-    keyed = freeze(df.withColumn("_u0", unit_hash(seed, 0, k)).withColumn("_k0", k))
-    total = keyed.count()
+    total = df.count()
     if total <= max_rows:
-        return keyed.drop("_u0", "_k0")
+        return df
+    keyed = df.withColumn("_u0", unit_hash(seed, 0, k)).withColumn("_k0", k)
     bound = min(1.0, (max_rows + 8.0 * math.sqrt(max_rows) + 64.0) / total)
-    candidates = keyed.where(F.col("_u0") < F.lit(bound))
+    candidates = freeze(keyed.where(F.col("_u0") < F.lit(bound)))  # about max_rows rows
     if bound < 1.0 and candidates.count() < max_rows:
         candidates = keyed
     return candidates.orderBy("_u0", "_k0").limit(max_rows).drop("_u0", "_k0")

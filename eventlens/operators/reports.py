@@ -14,19 +14,17 @@ from eventlens.operators.estimate import (
     smallest_by_hash,
 )
 
-DEFAULT_MAX_ROWS = 40000
-
 # Metrics of the word-count report, in display order.
 WORDCOUNT_METRICS = ("population_mean", "sample_mean", "abs_error", "target_tolerance",
                      "theoretical_tol", "population_size", "sample_size", "sample_fraction")
 
 
 def wordcount_tolerance_report(wordcounts: DataFrame, tol: float = 0.2,
-                               max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+                               max_rows: int | None = None) -> DataFrame:
     """Scored estimate of mean words per commit message, as metric rows.
 
-    The input (:func:`eventlens.operators.derive.commit_wordcount`) is capped
-    at ``max_rows`` pushes with the smallest ``u(0)`` of their id.
+    With ``max_rows``, the input (:func:`eventlens.operators.derive.commit_wordcount`)
+    is capped at that many pushes with the smallest ``u(0)`` of their id.
     ``abs_error`` is the absolute difference of the unrounded means.
     """
     capped = smallest_by_hash(wordcounts, F.col("id"), max_rows)
@@ -38,14 +36,14 @@ def wordcount_tolerance_report(wordcounts: DataFrame, tol: float = 0.2,
 
 
 def hourly_tolerance_report(hourly: DataFrame, tol: float = 0.2,
-                            max_rows: int | None = DEFAULT_MAX_ROWS,
-                            max_groups: int | None = 3) -> DataFrame:
+                            max_rows: int | None = None,
+                            max_groups: int | None = None) -> DataFrame:
     """Scored per-hour-of-day estimates of mean commits per active
     repository-hour, over a capped set of repository-hours.
 
-    Rows of an hourly commit table are capped at ``max_rows`` with the
-    smallest ``u(0)`` of the key ``name|date_hour``; then the
-    ``max_groups`` smallest hours of day are estimated.  ``abs_error`` is
+    With ``max_rows``, the rows of the hourly commit table are capped at that
+    many with the smallest ``u(0)`` of the key ``name|date_hour``; with
+    ``max_groups``, only the smallest hours of day are estimated.  ``abs_error`` is
     the relative error times the population mean, from unrounded values.
     """
     keyed = hourly.withColumn("_key", repo_hour_key(F.col("name"), F.col("date_hour")))

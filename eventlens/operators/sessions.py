@@ -39,8 +39,8 @@ def repo_push_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
         F.count(F.lit(1)).alias("pushes"), F.sum("size").alias("commits"),
         F.min("t").alias("first"), F.max("t").alias("last"))
     order = Window.partitionBy("repository").orderBy("minute")
-    gap = F.col("first").cast("long") - F.lag(F.col("last").cast("long")).over(order)
-    starts = minutes.withColumn("_new", F.when(gap.isNull() | (gap >= gap_minutes * 60), 1).otherwise(0))
+    gap = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(order)
+    starts = minutes.withColumn("_new", F.when(gap.isNull() | (gap >= gap_minutes * 60_000_000), 1).otherwise(0))
     numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy("repository", "_session")
             .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),

@@ -25,6 +25,9 @@ EVENTS = "activity_events"
 LINES = "event_lines"
 CATALOG = "repo_catalog"
 
+# The tolerance reports show how an estimate fares on an input of this size.
+REPORT_ROWS = 40_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
@@ -331,12 +334,12 @@ def tolerance_coverage_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wordcount_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored estimate of mean words per commit message, as metric rows."""
-    return reports.wordcount_tolerance_report(_wordcounts(spark, data_dir), tol=0.2)
+    return reports.wordcount_tolerance_report(_wordcounts(spark, data_dir), tol=0.2, max_rows=REPORT_ROWS)
 
 
 def hourly_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored per-hour-of-day estimates of mean commits per active repository-hour."""
-    return reports.hourly_tolerance_report(_hourly(spark, data_dir), tol=0.2)
+    return reports.hourly_tolerance_report(_hourly(spark, data_dir), tol=0.2, max_rows=REPORT_ROWS, max_groups=3)
 
 
 # --- approximate answers ------------------------------------------------------

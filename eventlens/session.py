@@ -95,10 +95,10 @@ def spread(df):
     A frame read from a few large files (or one row group) can arrive in
     fewer partitions than the cluster has cores; per-row work on it would
     then run on a few tasks.  Such a frame is redistributed round-robin.
-    A frame that already has enough partitions, as any large input does,
-    is returned unchanged, so this never adds a shuffle at scale.
+    A frame with enough partitions is returned unchanged, and so is one that
+    needs a shuffle itself: counting its partitions would run it.
     """
-    if df.isStreaming:
+    if df.isStreaming or "Exchange" in df._jdf.queryExecution().executedPlan().toString():
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

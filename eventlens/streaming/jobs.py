@@ -26,7 +26,7 @@ from eventlens.functions.time import event_time
 from eventlens.operators.repos import merge_repo_catalog, repo_latest_snapshot
 from eventlens.schema import EVENT_SCHEMA, flatten_events
 from eventlens.sources.lines import check_lines, delivery_hour, nested, split_lines
-from eventlens.sources.tables import open_table, replace_table, table_exists
+from eventlens.sources.tables import open_table, put_table, table_exists
 
 BATCH_ID = "batch_id"
 
@@ -184,7 +184,7 @@ def stream_event_type_counts(spark: SparkSession, source: str, counts_at: str,
               .agg(F.count(F.lit(1)).alias("number_of_events")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_at)
+        put_table(spark, batch, counts_at)
 
     return _run(_start(counts, settings, handle, mode="complete"), wait)
 
@@ -208,9 +208,9 @@ def stream_repo_event_counts(spark: SparkSession, source: str, results_at: str,
             stored = open_table(spark, results_at)
             keys = changed.select(F.col("repository").alias("_r"))
             kept = stored.join(keys, stored["repository"].eqNullSafe(keys["_r"]), "left_anti")
-            replace_table(spark, kept.unionByName(changed), results_at)
+            put_table(spark, kept.unionByName(changed), results_at)
         else:
-            changed.write.parquet(results_at)
+            put_table(spark, changed, results_at)
 
     return _run(_start(totals, settings, handle, mode="update"), wait)
 
@@ -270,7 +270,7 @@ def stream_repo_catalog_upsert(spark: SparkSession, source: str, catalog_at: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         catalog = open_table(spark, catalog_at)
         merged = merge_repo_catalog(catalog, repo_latest_snapshot(batch))
-        replace_table(spark, merged, catalog_at)
+        put_table(spark, merged, catalog_at)
 
     return _run(_start(valid, settings, handle), wait)
 

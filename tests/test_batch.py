@@ -14,7 +14,7 @@ from compare import spark_rows
 from eventlens.functions.time import event_time
 from eventlens.operators import derive, rankings
 from eventlens.plans import batch, catalog, jobs
-from eventlens.schema import FLAT_EVENT_COLUMNS
+from eventlens.schema import EVENT_SCHEMA, FLAT_EVENT_COLUMNS
 from eventlens.sources import lines as LN
 from eventlens.sources import tables
 
@@ -199,3 +199,64 @@ def test_named_queries(spark, data_dir):
         catalog.run_named_query(events, "No such ranking")
     out = catalog.sql_over_events(spark, events, "SELECT count(*) AS n FROM events")
     assert out.first().n == events.count()
+
+
+def _failing(spark):
+    error = F.raise_error(F.lit("made up for the test")).cast("bigint")
+    return spark.range(9).select(F.when(F.col("id") >= 0, error).otherwise(F.col("id")).alias("id"))
+
+
+def test_failed_replacement_keeps_the_table(spark, scratch):
+    at = f"{scratch}/counts"
+    tables.put_table(spark, spark.range(5), at)
+    with pytest.raises(Exception, match="made up for the test"):
+        tables.put_table(spark, _failing(spark), at)
+    assert spark.read.parquet(at).count() == 5
+    assert tables.put_table(spark, spark.read.parquet(at).where("id > 1"), at).count() == 3
+
+
+def test_failed_first_write_can_be_repeated(spark, scratch):
+    at = f"{scratch}/derived"
+    with pytest.raises(Exception, match="made up for the test"):
+        tables.materialize_once(spark, at, lambda: _failing(spark))
+    assert tables.materialize_once(spark, at, lambda: spark.range(3)).count() == 3
+
+
+def test_stop_between_renames_is_finished(spark, scratch):
+    spark.range(4).write.parquet(f"{scratch}/_next-totals-abc")
+    assert tables.open_table(spark, f"{scratch}/totals").count() == 4
+
+
+def test_update_counts_a_batch_whose_run_stopped(spark, data_dir, scratch, monkeypatch):
+    events = spark.read.parquet(f"{data_dir}/activity_events.parquet").limit(500)
+    lines = spark.read.parquet(f"{data_dir}/event_lines.parquet")
+    batch.init_event_store(spark, scratch, events)
+    hourly = f"{scratch}/hourly"
+    derive.hourly_commit_counts(batch.stored_events(spark, scratch)).write.parquet(hourly)
+    write = batch._write_batch
+
+    def stops_after(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(batch, "_write_batch", stops_after)
+    with pytest.raises(KeyboardInterrupt):
+        batch.incremental_event_ingest(spark, scratch, lines)
+    monkeypatch.setattr(batch, "_write_batch", write)
+    batch.incremental_event_ingest(spark, scratch, lines)
+    updated = batch.update_hourly_commit_counts(spark, scratch, hourly)
+    want = derive.hourly_commit_counts(batch.stored_events(spark, scratch))
+    assert updated.exceptAll(want.select(updated.columns)).isEmpty() and updated.count() == want.count()
+
+
+def test_common_type_of_a_day_is_split_over_files(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        flat = "named_struct('id', id, 'login', repeat(md5(string(id)), 3))"
+        rows = spark.range(20_000).selectExpr("string(id) id", "'PushEvent' type", f"{flat} actor", "'2026-03-14T00:00:00Z' created_at")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields if f.name not in rows.columns]
+        at = f"{scratch}/split"
+        batch.partitioned_event_store(spark, rows.repartition(8).select("*", *missing).select(EVENT_SCHEMA.fieldNames()), at)
+        assert len(batch.open_partitioned(spark, at).where("type = 'PushEvent'").inputFiles()) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

@@ -48,7 +48,7 @@ def test_grouped_estimate_matches_sql(spark, data_dir, duck, tol):
                                   max_groups=None, group_name="hour")
     rows = f"SELECT * FROM ({HOURLY_KEYED_SQL}) WHERE hour IS NOT NULL"
     sql = E.adaptive_mean_sql(rows, "k", "commit_count", tol, 30, group="hour", score=True)
-    assert_same(est.stats, duck, sql)
+    assert_same(est.stats.where("hour IS NOT NULL"), duck, sql)
 
 
 def test_compare_mean_by_group_keeps_three_smallest(spark, data_dir, duck):
@@ -309,3 +309,20 @@ def test_iterative_mean_matches_sql(spark, data_dir, duck, tol):
     wc = _wordcounts(spark, data_dir)
     sql = E.iterative_mean_sql(D.COMMIT_WORDCOUNT_SQL, "id", "avg_commit_wordcount", tol, 60)
     assert_same(E.iterative_mean(spark, wc, "avg_commit_wordcount", F.col("id"), tol=tol), duck, sql)
+
+
+def test_null_category_is_a_group_and_comes_last(spark):
+    rows = spark.createDataFrame([(i, float(i % 7 + 1), None if i % 3 == 0 else i % 3) for i in range(90)],
+                                 "id int, x double, c int")
+    every = E.compare_mean_by_group(rows, "x", "c", F.col("id")).stats.collect()
+    assert [r.category for r in every] == [1, 2, None] and every[2].population_size == 30
+    assert [r.category for r in E.compare_mean_by_group(rows, "x", "c", F.col("id"), max_groups=3).stats.collect()] == [1, 2]
+
+
+def test_spread_starts_no_job(spark):
+    from eventlens.session import spread
+
+    grouped = spark.range(100).groupBy((F.col("id") % 3).alias("k")).count()
+    spark.sparkContext.setJobGroup("spread", "spread")
+    assert spread(grouped) is grouped
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spread")
