@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.sampling import repo_hour_key
 from eventlens.functions.sql import event_time_sql
-from eventlens.operators import (activity, approx, derive, estimate, quality, rankings, reports, repos,
+from eventlens.operators import (activity, approx, derive, estimate, quality, rankings, releases, reports, repos,
                                  sessions, studies)
 from eventlens.schema import flatten_events
 from eventlens.plans import batch, catalog
@@ -342,6 +342,11 @@ def hourly_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_tolerance_report(_hourly(spark, data_dir), tol=0.2, max_rows=REPORT_ROWS, max_groups=3)
 
 
+def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases per repository and the median hours between them."""
+    return releases.release_cadence(load(spark, data_dir, "event_history"), events(spark, data_dir))
+
+
 # --- approximate answers ------------------------------------------------------
 
 def approx_distinct_actors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ("activity_events", "event_lines", "repo_catalog")
+TABLES = ("activity_events", "event_lines", "repo_catalog", "event_history")
 
 
 def data_root() -> str:
