@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.sampling import repo_hour_key
 from eventlens.functions.sql import event_time_sql
-from eventlens.operators import (activity, approx, derive, estimate, quality, rankings, releases, reports, repos,
-                                 sessions, studies)
+from eventlens.operators import (activity, approx, derive, estimate, lead_times, quality, rankings, releases,
+                                 reports, repos, sessions, studies)
 from eventlens.schema import flatten_events
 from eventlens.plans import batch, catalog
 from eventlens.session import ensure_utc, fresh_dir
@@ -347,6 +347,11 @@ def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_cadence(load(spark, data_dir, "event_history"), events(spark, data_dir))
 
 
+def pull_request_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, how long pull requests wait for a review and a merge."""
+    return lead_times.pull_request_lead_times(load(spark, data_dir, "event_history"), events(spark, data_dir))
+
+
 # --- approximate answers ------------------------------------------------------
 
 def approx_distinct_actors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +400,11 @@ def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines.late_event_profile(lines(spark, data_dir))
 
 
+def delivery_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of the delivered days, and whether it has a usable delivery."""
+    return raw_lines.delivery_gap_report(lines(spark, data_dir))
+
+
 def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly commit table, stored once under the shared folder."""
     target = fresh_dir(spark, "hourly_commit_counts")

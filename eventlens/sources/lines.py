@@ -117,8 +117,8 @@ def parsed_events(lines: DataFrame) -> DataFrame:
 
 def delivery_hour(file_name: Column) -> Column:
     """UTC hour a delivery file names: ``YYYY-MM-DD-H`` at its start."""
-    day = F.regexp_extract(file_name, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})-", 1)
-    hour = F.regexp_extract(file_name, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})-", 2)
+    pattern = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})(?![0-9])"
+    day, hour = F.regexp_extract(file_name, pattern, 1), F.regexp_extract(file_name, pattern, 2)
     text = F.concat(day, F.lit(" "), F.lpad(hour, 2, "0"))
     return F.when(day != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH")))
 
@@ -133,6 +133,26 @@ def late_event_profile(lines: DataFrame) -> DataFrame:
     return hours.groupBy(late.alias("lateness_hours")).agg(F.count(F.lit(1)).alias("events"))
 
 
+def delivery_gap_report(lines: DataFrame) -> DataFrame:
+    """Files, lines and valid lines of every delivery hour, from the first to
+    the last day that has a file.
+
+    Hours without files are listed too.  ``missing`` marks hours without a
+    valid line, whose silence says nothing about activity.
+    """
+    files = (check_lines(lines).groupBy(delivery_hour(F.col("file_name")).alias("date_hour"), "file_name")
+             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("valid_lines")))
+    hours = files.groupBy("date_hour").agg(F.count("file_name").alias("files"), F.sum("lines").alias("lines"),
+                                           F.sum("valid_lines").alias("valid_lines"))
+    named = lines.select(delivery_hour(F.col("file_name")).alias("h"))
+    days = named.agg(F.date_trunc("day", F.min("h")).alias("first"), F.date_trunc("day", F.max("h")).alias("last"))
+    every = days.select(F.explode(F.sequence("first", F.col("last") + F.expr("INTERVAL 23 HOURS"),
+                                             F.expr("INTERVAL 1 HOUR"))).alias("date_hour"))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("files", "lines", "valid_lines")]
+    return (every.join(hours, "date_hour", "left").select("date_hour", *counts)
+            .withColumn("missing", F.col("valid_lines") == 0))
+
+
 def scan_json_events(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of JSON-lines event files under the declared schema.
 
