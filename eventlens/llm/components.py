@@ -16,17 +16,25 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def tangled(edges: DataFrame) -> bool:
+    """Whether some node hangs below several others, or below one that hangs itself."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.where("above > 1 or above = 1 and below = 1").count() > 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links`` (``a``, ``b``, both non-null).
 
     The component is the smallest node reachable.  Rounds of large-star and
-    small-star steps hang every node below ever smaller neighbours until
-    nothing changes.  Groups are aggregated before they are joined back, so a
+    small-star steps hang every node below ever smaller neighbours until each
+    hangs directly below the smallest.  Groups are aggregated before they are joined back, so a
     node with very many links is never gathered in one task.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = stored(edges, "links"), None
-    while True:
+    edges = stored(edges, "links")
+    while tangled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         edges = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -35,9 +43,5 @@ def components(links: DataFrame) -> DataFrame:
         edges = (below.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.withColumnRenamed("low", "b")).distinct())
         edges = stored(edges, "links")
-        now = edges.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

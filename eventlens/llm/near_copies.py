@@ -201,12 +201,16 @@ def remaining_pairs(keys: DataFrame, classes: DataFrame, first: DataFrame, group
     """Pairs that share enough keys but no component and were not compared yet.
 
     Two classes that were compared with the same leader share at most what
-    each shares with it, and those of their other shingles that some class
-    besides has too.  Where that can't suffice, the pair is left out: most
-    copies with changes of their own needn't be compared with one another.
+    each shares with it, and those of their other shingles that classes of
+    another component have too.  Where that can't suffice, the pair is left
+    out: most copies with changes of their own needn't be compared with one
+    another.
     """
-    other = first.select("a", "b", F.explode("beyond").alias("shingle"))
-    again = other.groupBy("a", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    component = F.coalesce("component", "b").alias("component")
+    other = (first.join(groups.select(F.col("node").alias("b"), "component"), "b", "left")
+             .select("a", "b", component, F.explode("beyond").alias("shingle")))
+    again = (other.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("a", "shingle"))
     again = other.join(again, ["a", "shingle"]).groupBy("b").agg(F.count("*").alias("again"))
     known = first.join(again, "b", "left").select(
         F.col("b").alias("id"), F.col("a").alias("leader"), F.col("common").alias("inside"),
