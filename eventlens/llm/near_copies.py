@@ -140,10 +140,12 @@ def id_filter(ids: DataFrame):
 
 
 def compared(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """``a, b, common, total, beyond`` from each pair's full sets.
+    """``a, b, common, total, lost, beyond`` from each pair's full sets.
 
-    ``common`` and ``total`` are the sizes of intersection and union; ``beyond``
-    lists what ``b`` has and ``a`` has not, unless little is common.
+    ``common`` and ``total`` are the sizes of intersection and union.  ``lost``
+    has a bit for each 64th of the hash range where ``a`` has a shingle that
+    ``b`` has not; ``beyond`` lists what ``b`` has and ``a`` has not, unless
+    little is common.
     """
     @F.arrow_udf("binary")
     def full_set(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -151,7 +153,7 @@ def compared(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
         for column in columns:
             yield pa.array((s.tobytes() for s in shingle_sets(column, words, hasher)), pa.binary(), size=len(column))
 
-    @F.arrow_udf("struct<common:bigint,total:bigint,beyond:array<bigint>>")
+    @F.arrow_udf("struct<common:bigint,total:bigint,lost:bigint,beyond:array<bigint>>")
     def overlap(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in columns:
             found, beyond = [], []
@@ -159,11 +161,12 @@ def compared(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                found.append((common, len(both) - common))
+                lost = np.setdiff1d(x, y, assume_unique=True) >> np.uint64(58)
+                found.append((common, len(both) - common, np.bitwise_or.reduce(np.uint64(1) << lost).view(np.int64)))
                 beyond.append(np.setdiff1d(y, x, assume_unique=True).view(np.int64) if 2 * common >= len(y) else None)
-            common, total = np.array(found, np.int64).reshape(-1, 2).T
-            yield pa.StructArray.from_arrays([pa.array(common), pa.array(total), pa.array(beyond, pa.list_(pa.int64()))],
-                                             ["common", "total", "beyond"])
+            numbers = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.StructArray.from_arrays([*map(pa.array, numbers), pa.array(beyond, pa.list_(pa.int64()))],
+                                             ["common", "total", "lost", "beyond"])
 
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
@@ -201,10 +204,10 @@ def remaining_pairs(keys: DataFrame, classes: DataFrame, first: DataFrame, group
     """Pairs that share enough keys but no component and were not compared yet.
 
     Two classes that were compared with the same leader share at most what
-    each shares with it, and those of their other shingles that classes of
-    another component have too.  Where that can't suffice, the pair is left
-    out: most copies with changes of their own needn't be compared with one
-    another.
+    each shares with it, less what only the other lost of it, and those of
+    their other shingles that classes of another component have too.  Where
+    that can't suffice, the pair is left out: most copies with changes of
+    their own needn't be compared with one another.
     """
     component = F.coalesce("component", "b").alias("component")
     other = (first.join(groups.select(F.col("node").alias("b"), "component"), "b", "left")
@@ -213,7 +216,7 @@ def remaining_pairs(keys: DataFrame, classes: DataFrame, first: DataFrame, group
              .where("low < high").select("a", "shingle"))
     again = other.join(again, ["a", "shingle"]).groupBy("b").agg(F.count("*").alias("again"))
     known = first.join(again, "b", "left").select(
-        F.col("b").alias("id"), F.col("a").alias("leader"), F.col("common").alias("inside"),
+        F.col("b").alias("id"), F.col("a").alias("leader"), F.col("common").alias("inside"), "lost",
         F.when(F.col("beyond").isNotNull(), F.coalesce("again", F.lit(0))).alias("again"))
     labelled = (keys.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
@@ -226,7 +229,8 @@ def remaining_pairs(keys: DataFrame, classes: DataFrame, first: DataFrame, group
     count = lambda name: F.size(F.filter(equal(name), lambda same: same))
     # a pair meets in every table whose two members agree; the first one counts
     home = (F.array_position(equal("left"), True) - 1) * MEMBERS + F.array_position(equal("right"), True) - 1
-    most = F.least(of("x", "inside"), of("y", "inside")) + F.least(of("x", "again"), of("y", "again"))
+    inside = lambda one, two: of(one, "inside") - F.bit_count(of(two, "lost").bitwiseAND(F.bitwise_not(of(one, "lost"))))
+    most = F.least(inside("x", "y"), inside("y", "x")) + F.least(of("x", "again"), of("y", "again"))
     apart = ((of("x", "leader") == of("y", "leader")) & of("x", "again").isNotNull() & of("y", "again").isNotNull()
              & (100 * most < SIMILAR_PERCENT * (of("x", "n_shingles") + of("y", "n_shingles") - most)))
     compared_before = (of("x", "leader").eqNullSafe(of("y", "id")) | of("y", "leader").eqNullSafe(of("x", "id")))
