@@ -27,10 +27,12 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 # Widest accepted distance above and below the median, as a multiple of the
-# distance from there to the outer quantile; `slack` is the least distance.
-REACH = 6.0
-OUTER = 0.75
-SLACK = {"symbol_share": 0.08, "word_length": 4.0, "line_repeats": 0.5}
+# distance from there to the outer quantile; `slack` is the least distance, for
+# groups whose texts are nearly all the same.  One repeated line in three is
+# common in short good texts.
+REACH = 4.0
+OUTER = 0.9
+SLACK = {"symbol_share": 0.02, "word_length": 1.0, "line_repeats": 0.35, "echo_share": 0.06}
 
 BUCKET_GROWTH = 1.02
 SMALLEST = 1e-4
@@ -75,6 +77,11 @@ def repeated_words(words: Column) -> Column:
         bind(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: bind(windows(hashes), count)))
 
 
+def echoed_words(words: Column) -> Column:
+    """Words equal to the word before."""
+    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))).cast("bigint")
+
+
 def text_measures(text: Column) -> Column:
     """One struct of counts per text; a null text counts as an empty one."""
     text = F.coalesce(text, F.lit(""))
@@ -84,6 +91,7 @@ def text_measures(text: Column) -> Column:
         (F.size(all_) - F.size(F.array_distinct(all_))).cast("bigint").alias("n_dup_lines")))
     of_words = bind(word_list(text), lambda words: F.struct(
         F.size(words).cast("bigint").alias("n_words"), repeated_words(words).alias("n_repeat_words"),
+        echoed_words(words).alias("n_echo_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars")))
     return F.struct(
         of_words.alias("words"), of_lines.alias("lines"),
@@ -94,7 +102,7 @@ def measured(docs: DataFrame) -> DataFrame:
     """``doc_id, lang, source`` with the counts and the plain rules' verdict."""
     found = docs.select("doc_id", "lang", "source", text_measures(F.col("text")).alias("m"))
     counts = found.select("doc_id", "lang", "source", "m.words.n_words", "m.words.word_chars", "m.n_symbols",
-                          "m.lines.n_dup_lines", "m.words.n_repeat_words", "m.lines.n_lines")
+                          "m.lines.n_dup_lines", "m.words.n_repeat_words", "m.words.n_echo_words", "m.lines.n_lines")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return counts.withColumn("base_failed", failed)
 
@@ -103,7 +111,8 @@ def rates() -> dict[str, Column]:
     """The measures that are held against a document's group."""
     return {"symbol_share": F.try_divide(F.col("n_symbols"), F.col("word_chars")),
             "word_length": F.try_divide(F.col("word_chars"), F.col("n_words")),
-            "line_repeats": F.try_divide(F.col("n_dup_lines"), F.col("n_lines"))}
+            "line_repeats": F.try_divide(F.col("n_dup_lines"), F.col("n_lines")),
+            "echo_share": F.try_divide(F.col("n_echo_words"), F.col("n_words"))}
 
 
 def sketches(counts: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ def sketches(counts: DataFrame) -> DataFrame:
 
 
 def fences(sketch: DataFrame) -> DataFrame:
-    """Accepted range of each measure per sketch, from its quartiles."""
+    """Accepted range of each measure per sketch, from its median and outer quantiles."""
     group = ["level", "lang", "source", "measure"]
     ordered = Window.partitionBy(*group).orderBy("bucket")
     value = F.when(F.col("value") <= SMALLEST * BUCKET_GROWTH, F.lit(0.0)).otherwise(F.col("value"))

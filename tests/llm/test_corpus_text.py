@@ -147,6 +147,24 @@ def test_quality_rules_follow_the_group(make_docs):
     assert kept == {*usual, *marked}  # one source's usual text is an outlier in another
 
 
+def test_quality_rules_reject_tables_and_echoes(make_docs):
+    pick = random.Random(8)
+    words = lambda count: ["".join(pick.choices("abcdefg", k=pick.randint(3, 7))) for _ in range(count)]
+    good = {i: " ".join(words(60)) for i in range(300)}
+    # made up for the test: cells of a table, and each word five times in a row
+    junk = {500: " ".join(words(30)) + "\n" + " | ".join(words(20)), 501: " ".join(w for w in words(12) for _ in range(5))}
+    found = {r.doc_id: r for r in adaptive_rules.judge(make_docs(good | junk)).collect()}
+    assert not any(found[i].base_failed for i in junk)
+    assert {i for i, row in found.items() if row.kept} == set(good)
+
+
+def test_quality_rules_agree_with_labels(spark, data_dir):
+    verdicts = adaptive_rules.judge(spark.read.parquet(f"{data_dir}/documents.parquet")).where("not base_failed")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality is not null")
+    found = {(r.quality, r.kept) for r in verdicts.join(labels, "doc_id").select("quality", "kept").distinct().collect()}
+    assert found == {(0, False), (1, True)}
+
+
 def test_fixed_private_spans():
     # made-up addresses and numbers
     text = "é ann.b+c@mail.example.org, 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112 +49 (30) 1234-567"
