@@ -1,10 +1,12 @@
 """Conversations from messages that quote one another.
 
-A message's lines are read by quote level.  Runs of lines of one level are
-passages; their normalised text is hashed and looked up among the passages
-that earlier messages wrote themselves.  The nearest quoted level with a hit
+A message's lines are read by quote level.  Runs of lines of one level, their
+paragraphs and their single lines are passages; their normalised text is hashed
+and looked up among the passages that earlier messages wrote themselves, so
+that a reply may quote any part.  The longest hit of the nearest quoted level
 names the message replied to, so a reply to a lost message still finds the
-one before it.  Following replies upwards gives each message its conversation
+one before it.  A hit on a small part of a run, which may be a mere greeting,
+counts only where no level has a better one.  Following replies upwards gives each message its conversation
 and its depth in it.
 """
 
@@ -29,7 +31,19 @@ ATTRIBUTION = re.compile(r".{0,200}(?:wrote|écrit|schrieb|escribió)\s*:\s*\Z")
 # passage that very many messages share.
 BUCKET_MESSAGES = 10_000
 
-PARSED = "struct<own:string,passages:array<struct<level:int,hash:bigint,chars:int>>>"
+PARSED = "struct<own:string,passages:array<struct<level:int,hash:bigint,chars:int,most:boolean>>>"
+
+
+def parts(lines: list[str]) -> dict[int, int]:
+    """Hash and length of a run of lines, of its paragraphs and of its lines, the run first."""
+    paragraphs = [list(some) for filled, some in groupby(lines, key=lambda line: bool(line.strip())) if filled]
+    found = {}
+    for some in [lines, *paragraphs, *([line] for line in lines)]:
+        plain = " ".join(" ".join(some).lower().split())
+        if plain:
+            digest = hashlib.blake2b(plain.encode("utf-8", "replace"), digest_size=8).digest()
+            found[int.from_bytes(digest, "little", signed=True)] = len(plain)
+    return found
 
 
 def parse(text: str | None) -> dict:
@@ -40,19 +54,20 @@ def parse(text: str | None) -> dict:
         lines.append((marks[0].count(">") if marks else 0, line[marks.end():] if marks else line))
     kept = [(level, line) for at, (level, line) in enumerate(lines)
             if level or not (ATTRIBUTION.match(line) and at + 1 < len(lines) and lines[at + 1][0])]
-    passages = []
+    passages = {}
     for level, run in groupby(kept, key=lambda x: x[0]):
-        plain = " ".join(" ".join(line for _, line in run).lower().split())
-        if plain:
-            digest = hashlib.blake2b(plain.encode("utf-8", "replace"), digest_size=8).digest()
-            passages.append({"level": level, "hash": int.from_bytes(digest, "little", signed=True), "chars": len(plain)})
-    return {"own": "\n".join(line for level, line in kept if not level).strip("\n"), "passages": passages}
+        found = parts([line for _, line in run])
+        for digest, chars in found.items():
+            most = 2 * chars >= max(found.values()) or passages.get((level, digest), {}).get("most", False)
+            passages[level, digest] = {"level": level, "hash": digest, "chars": chars, "most": most}
+    return {"own": "\n".join(line for level, line in kept if not level).strip("\n"), "passages": list(passages.values())}
 
 
 def parsed(messages: DataFrame) -> DataFrame:
     @F.arrow_udf(PARSED)
     def parse_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        passage = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chars", pa.int32())])
+        passage = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chars", pa.int32()),
+                             ("most", pa.bool_())])
         kind = pa.struct([("own", pa.string()), ("passages", pa.list_(passage))])
         for column in columns:
             yield pa.array((parse(value.as_py()) for value in column), kind, size=len(column))
@@ -76,7 +91,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     before = passages.groupBy("hash", "bucket").agg(F.max(author).alias("top")).withColumn("top", F.max("top").over(across))
     found = (passages.withColumn("near", F.max(author).over(inside)).where("level > 0")
              .join(before, ["hash", "bucket"]).withColumn("author", F.coalesce("near", "top")).where("author is not null"))
-    best = F.max_by("author.message_id", F.struct(-F.col("level"), "chars", "author.sent", "author.message_id"))
+    best = F.max_by("author.message_id", F.struct("most", -F.col("level"), "chars", "author.sent", "author.message_id"))
     return found.groupBy("message_id").agg(best.alias("parent_id"))
 
 

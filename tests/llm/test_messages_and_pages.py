@@ -37,3 +37,22 @@ def test_conversations_follow_quotes(spark):
     assert found == {1: (1, 0, None, "First question\nin two lines"), 2: (1, 1, 1, "An answer"), 3: (1, 2, 2, "Thanks"),
                      4: (1, 1, 1, "Late"), 5: (5, 0, None, ""), 6: (6, 0, None, "no time"), None: (None, 0, None, "no id")}
     assert quote_threads.conversations(frame.where("false")).count() == 0
+
+
+def parents(spark, messages):
+    """The message each message replies to; they are numbered in the order they were sent."""
+    rows = [(i, i, "user", text) for i, text in enumerate(messages, 1)]
+    frame = spark.createDataFrame(rows, "message_id bigint, sent bigint, role string, text string")
+    return {r.message_id: r.parent_id for r in quote_threads.conversations(frame).collect()}
+
+
+def test_replies_may_quote_parts(spark):
+    # made-up messages
+    found = parents(spark, [
+        "Hello,\nthe pump is broken.\nWho can mend it?\n\nThe spare key hangs\nbehind the door.",
+        "> Who can mend it?\nI can.",                                          # a line
+        "> The spare key hangs behind\n> the door.\nNot any more.",            # a paragraph, wrapped anew
+        "> the pump is broken.\nSince when?\n> Who can mend it?\nAsk Kim.",    # answers in between
+        "> Hello,\n> the pump is broken.\n> [...]\n> behind the door.\nSeen.",  # with a gap
+        ">> I can.\n> Hello,\n> these words are lost.\nGood."])                # a greeting is no better than a whole quote
+    assert found == {1: None, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2}
