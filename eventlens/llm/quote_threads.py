@@ -6,7 +6,11 @@ and looked up among the passages that earlier messages wrote themselves, so
 that a reply may quote any part.  The longest hit of the nearest quoted level
 names the message replied to, so a reply to a lost message still finds the
 one before it.  A hit on a small part of a run, which may be a mere greeting,
-counts only where no level has a better one.  Following replies upwards gives each message its conversation
+counts only where no level has a better one.
+
+Many messages may say the same, such as "Thanks".  So each passage is also
+hashed together with the text it answers, which is quoted a level deeper next
+to it; the passage alone decides only where that finds no author.  Following replies upwards gives each message its conversation
 and its depth in it.
 """
 
@@ -30,8 +34,9 @@ ATTRIBUTION = re.compile(r".{0,200}(?:wrote|écrit|schrieb|escribió)\s*:\s*\Z")
 # Messages sent in one bucket are searched together; bounds the work on a
 # passage that very many messages share.
 BUCKET_MESSAGES = 10_000
+PAIR_FACTOR = 0x9E3779B97F4A7C15  # odd, so that each part of a pair changes the joint hash
 
-PARSED = "struct<own:string,passages:array<struct<level:int,hash:bigint,chars:int,most:boolean>>>"
+PARSED = "struct<own:string,passages:array<struct<level:int,hash:bigint,chars:int,context:int,most:boolean>>>"
 
 
 def parts(lines: list[str]) -> dict[int, int]:
@@ -46,6 +51,20 @@ def parts(lines: list[str]) -> dict[int, int]:
     return found
 
 
+def in_context(found: dict[int, int], answered: dict[int, int]) -> list[tuple[int, int, int]]:
+    """Joint hash, part and length of the context, for parts of a run and of the text it answers.
+
+    One of the two is always whole, so the number of pairs grows with the
+    length of the text, not with its square.
+    """
+    if not answered:
+        return []
+    run, context = next(iter(found)), next(iter(answered))
+    pairs = [(run, other) for other in answered] + [(part, context) for part in found if part != run]
+    joint = lambda part, other: (part * PAIR_FACTOR + other + (1 << 63)) % (1 << 64) - (1 << 63)
+    return [(joint(part, other), part, answered[other]) for part, other in pairs]
+
+
 def parse(text: str | None) -> dict:
     """Own text without quotes, and all passages by quote level (0: own)."""
     lines = []
@@ -54,12 +73,15 @@ def parse(text: str | None) -> dict:
         lines.append((marks[0].count(">") if marks else 0, line[marks.end():] if marks else line))
     kept = [(level, line) for at, (level, line) in enumerate(lines)
             if level or not (ATTRIBUTION.match(line) and at + 1 < len(lines) and lines[at + 1][0])]
+    runs = [(level, parts([line for _, line in run])) for level, run in groupby(kept, key=lambda x: x[0])]
+    runs = [(level, found) for level, found in runs if found]
     passages = {}
-    for level, run in groupby(kept, key=lambda x: x[0]):
-        found = parts([line for _, line in run])
-        for digest, chars in found.items():
-            most = 2 * chars >= max(found.values()) or passages.get((level, digest), {}).get("most", False)
-            passages[level, digest] = {"level": level, "hash": digest, "chars": chars, "most": most}
+    for at, (level, found) in enumerate(runs):
+        answered = next((deeper for above, deeper in runs[max(at - 1, 0):at] + runs[at + 1:at + 2] if above == level + 1), {})
+        hits = [(digest, digest, 0) for digest in found] + in_context(found, answered)
+        for digest, part, context in hits:
+            most = 2 * found[part] >= max(found.values()) or passages.get((level, digest), {}).get("most", False)
+            passages[level, digest] = {"level": level, "hash": digest, "chars": found[part], "context": context, "most": most}
     return {"own": "\n".join(line for level, line in kept if not level).strip("\n"), "passages": list(passages.values())}
 
 
@@ -67,7 +89,7 @@ def parsed(messages: DataFrame) -> DataFrame:
     @F.arrow_udf(PARSED)
     def parse_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passage = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("chars", pa.int32()),
-                             ("most", pa.bool_())])
+                             ("context", pa.int32()), ("most", pa.bool_())])
         kind = pa.struct([("own", pa.string()), ("passages", pa.list_(passage))])
         for column in columns:
             yield pa.array((parse(value.as_py()) for value in column), kind, size=len(column))
@@ -91,7 +113,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     before = passages.groupBy("hash", "bucket").agg(F.max(author).alias("top")).withColumn("top", F.max("top").over(across))
     found = (passages.withColumn("near", F.max(author).over(inside)).where("level > 0")
              .join(before, ["hash", "bucket"]).withColumn("author", F.coalesce("near", "top")).where("author is not null"))
-    best = F.max_by("author.message_id", F.struct("most", -F.col("level"), "chars", "author.sent", "author.message_id"))
+    best = F.max_by("author.message_id", F.struct("most", -F.col("level"), "chars", "context", "author.sent", "author.message_id"))
     return found.groupBy("message_id").agg(best.alias("parent_id"))
 
 

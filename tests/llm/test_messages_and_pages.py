@@ -56,3 +56,15 @@ def test_replies_may_quote_parts(spark):
         "> Hello,\n> the pump is broken.\n> [...]\n> behind the door.\nSeen.",  # with a gap
         ">> I can.\n> Hello,\n> these words are lost.\nGood."])                # a greeting is no better than a whole quote
     assert found == {1: None, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2}
+
+
+def test_equal_answers_are_told_apart_by_what_they_answer(spark):
+    # made-up messages of two threads at the same time
+    found = parents(spark, [
+        "Shall we paint the fence?\nIt is grey.", "Shall we sell the boat?",
+        "> Shall we paint the fence?\n> It is grey.\nThanks", "> Shall we sell the boat?\nThanks",
+        ">> Shall we paint the fence?\n>> It is grey.\n> Thanks\nNo trouble.",
+        ">> It is grey.\n> Thanks\nOr green?",               # trimmed
+        "Tomorrow.\n> Thanks\n>> Shall we paint the fence?",  # the answer comes first
+        "> Thanks\nTo whom?"])                               # nothing but the latest
+    assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 3, 7: 3, 8: 4}
