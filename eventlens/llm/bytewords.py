@@ -69,9 +69,9 @@ def pieces(offsets: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int,
 class WordHasher:
     """Finds and hashes words; keeps its tables between calls of one task."""
 
-    def __init__(self, in_word: np.ndarray):
+    def __init__(self, in_word: np.ndarray, fold_case: bool = True):
         self.in_word = in_word
-        self.values = _BYTE_VALUES[LOWER]
+        self.values = _BYTE_VALUES[LOWER] if fold_case else _BYTE_VALUES
         self.powers = self.inverse = np.ones(1, np.uint64)
 
     def _grow(self, size: int) -> None:
@@ -98,7 +98,7 @@ class WordHasher:
         return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
     def hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each word, with A-Z taken as a-z."""
+        """A 64-bit hash of each word, with A-Z taken as a-z if the hasher folds case."""
         if not len(starts):
             return np.zeros(0, np.uint64)
         self._grow(len(data))

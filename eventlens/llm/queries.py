@@ -10,10 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.llm import (adaptive_rules, bin_packing, language_codes, merge_counts, near_copies, pii_votes,
-                           repeated_text, suffix_match, warc_chunks)
+from eventlens.llm import (adaptive_rules, bin_packing, language_codes, merge_counts, near_copies, pair_index,
+                           pii_votes, repeated_text, suffix_match, warc_chunks, whitening)
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,14 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_copies.near_duplicates(table(spark, folder, "documents"), words=2)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The main components of every embedding, uncorrelated and of unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Hashes of every document's token ids and of their text; ``tokenizer_dir`` as for :func:`token_counts`."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return pair_index.round_trips(table(spark, folder, "documents"), path)
