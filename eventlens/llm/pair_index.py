@@ -12,12 +12,14 @@ rules, as its file states them.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import heapq
 import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -26,66 +28,83 @@ from pyspark.sql import functions as F
 from eventlens.llm.bytewords import column_bytes, pieces
 from eventlens.llm.shipping import ship
 
-REMEMBERED = 2_000_000    # characters of words whose tokens a worker keeps
+REMEMBERED = 4_000_000    # characters of words whose tokens a worker keeps
+TOGETHER = 4 << 20        # bytes of texts whose new words are merged together
 RESULTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 
 
-def merge_pairs(words: list[list[int]], merges: dict[tuple[int, int], tuple[int, int]]) -> list[list[int]]:
-    """Each word's symbols after all merges.
+class Merges:
+    """Pairs that merge, by rank: left, right and joined symbol, all above 0.
 
-    ``merges`` gives rank and joined symbol of a pair.  In every word the pair
-    of lowest rank merges first, and of equal pairs the leftmost.
+    A joined symbol must rank behind the merge that makes it, as in every
+    vocabulary learned by merging.  So no rank comes up again once applied.
     """
-    symbols, after, before, firsts = [], [], [], []
-    for word in words:
-        first, end = len(symbols), len(symbols) + len(word)
-        firsts.append(first)
-        symbols += word
-        before += range(first - 1, end - 1)
-        after += range(first + 1, end + 1)
-        if word:
-            before[first] = after[-1] = -1
-    places: dict[tuple[int, int], list[int]] = {}
-    heap: list[tuple[int, tuple[int, int]]] = []
-
-    def note(at: int, beside: int) -> None:
-        if at >= 0 and beside >= 0 and (found := merges.get(pair := (symbols[at], symbols[beside]))):
-            if pair not in places:
-                places[pair] = []
-                heapq.heappush(heap, (found[0], pair))
-            places[pair].append(at)
-
-    for at, beside in enumerate(after):
-        note(at, beside)
+
+    def __init__(self, merges: list[tuple[int, int, int]]):
+        self.left, self.right, self.joined = np.array(merges, np.int64).reshape(-1, 3).T
+        made = {joined: rank for rank, joined in enumerate(self.joined.tolist())}
+        if any(max(made.get(left, -1), made.get(right, -1)) >= rank for rank, (left, right, _) in enumerate(merges)):
+            raise ValueError("a merge ranks before one that makes its parts")
+        keys = self.left << 32 | self.right
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, -1 where it doesn't merge."""
+        keys = left << 32 | right
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[found] == keys, self.order[found], -1)
+
+
+def merge_pairs(words: list[list[int]], merges: Merges) -> list[list[int]]:
+    """Each word's symbols after all merges; words are not empty."""
+    # a 0 stands before, between and behind words and never merges
+    symbols = np.array([0, *(symbol for word in words for symbol in (*word, 0))], np.int64)
+    after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+    places: dict[int, list[np.ndarray]] = {}
+    heap: list[int] = []
+
+    def note(at: np.ndarray) -> None:
+        ranks = merges.ranks(symbols[at], symbols[after[at]])
+        at, ranks = at[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(ranks, kind="stable")
+        at, ranks = at[order], ranks[order]
+        firsts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, first, last in zip(ranks[firsts].tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(at)]):
+            if rank not in places:
+                places[rank] = []
+                heapq.heappush(heap, rank)
+            places[rank].append(at[first:last])
+
+    note(np.arange(len(symbols) - 1))
     while heap:
-        rank, pair = heapq.heappop(heap)
-        joined = merges[pair][1]
-        waiting = sorted(places.pop(pair), reverse=True)
-        while waiting:
-            at = waiting.pop()
+        rank = heapq.heappop(heap)
+        left, right = merges.left[rank], merges.right[rank]
+        at = np.sort(np.concatenate(places.pop(rank)))
+        at = at[np.diff(at, prepend=-1) > 0]
+        at = at[(symbols[at] == left) & (symbols[after[at]] == right)]  # others merged with another neighbour since
+        if left == right:  # in a row of one symbol the places overlap: every other one merges
+            linked = np.append(False, after[at[:-1]] == at[1:])[:len(at)]
+            order = np.arange(len(at))
+            at = at[(order - np.maximum.accumulate(np.where(linked, 0, order))) % 2 == 0]
+        if len(at):
             beside = after[at]
-            if beside < 0 or symbols[at] != pair[0] or symbols[beside] != pair[1]:
-                continue  # one of the two has merged with another neighbour since
             following = after[beside]
-            symbols[at], symbols[beside] = joined, -1
-            after[at], after[beside] = following, -1
-            if following >= 0:
-                before[following] = at
-            note(before[at], at)
-            note(at, following)
-            if waiting and heap and heap[0][0] < rank:  # a new pair comes before the rest of this one
-                places[pair] = waiting
-                heapq.heappush(heap, (rank, pair))
-                break
-    return [[s for s in symbols[first:first + len(word)] if s >= 0] for first, word in zip(firsts, words)]
+            symbols[at], symbols[beside] = merges.joined[rank], -1
+            after[at], before[following] = following, at
+            note(np.concatenate([before[at], at]))
+    symbols = symbols[symbols >= 0]
+    bounds = np.flatnonzero(symbols == 0).tolist()
+    symbols = symbols.tolist()
+    return [symbols[first + 1:last] for first, last in zip(bounds, bounds[1:])]
 
 
 class PairEncoder:
     """Encodes and decodes with a ``tokenizers`` JSON file's vocabulary.
 
-    The vocabulary must be a byte-level BPE whose words never span white space
-    and which has no decoder, so that decoded tokens are joined by a space.
-    Special strings inside texts are one token each.
+    It must be a byte-level BPE whose words never span white space and which has
+    no decoder, so that decoded tokens are joined by a space.  Special strings
+    inside texts are one token each.
     """
 
     def __init__(self, stored: str):
@@ -94,76 +113,79 @@ class PairEncoder:
         if model["type"] != "BPE" or described["decoder"] is not None:
             raise ValueError("not a BPE vocabulary whose tokens are joined by a space")
         self.stored, self.rules = stored, None
-        self.vocabulary = model["vocab"]
-        self.ending = model["end_of_word_suffix"] or ""
         self.specials = {token["content"]: token["id"] for token in described["added_tokens"]}
-        self.tokens = {number: token for token, number in (self.vocabulary | self.specials).items()}
-        self.merges = {}
-        for rank, merge in enumerate(model["merges"]):
-            left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self.merges[self.vocabulary[left], self.vocabulary[right]] = rank, self.vocabulary[left + right]
-        self.memo: dict[str, tuple[str, str, int]] = {}
-        self.held = 0
+        self.ending = model["end_of_word_suffix"] or ""
+        # symbols are ids plus 1
+        self.symbols = {token: number + 1 for token, number in model["vocab"].items()}
+        self.tokens = {number: token for token, number in (model["vocab"] | self.specials).items()}
+        pairs = [merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"]]
+        self.merges = Merges([(self.symbols[left], self.symbols[right], self.symbols[left + right]) for left, right in pairs])
+        self.forget()
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"rules": None, "memo": {}, "held": 0}
+        return self.__dict__ | {"rules": None}
+
+    def forget(self) -> None:
+        """Start the memory of encoded chunks anew."""
+        self.memo: dict[str, tuple[str, str]] = {}
+        self.held = 0
 
-    def words(self, text: str) -> list[str]:
-        """The text's normalised words, their bytes written as the vocabulary writes them."""
+    def parts(self, text: str) -> Iterator[tuple[str, str | None]]:
+        """Plain parts of a text, each with the special string behind it."""
+        while any(special in text for special in self.specials):
+            at, _, special = min((text.index(special), -len(special), special) for special in self.specials if special in text)
+            yield text[:at], special
+            text = text[at + len(special):]
+        yield text, None
+
+    def words(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The numbers of each text's words, and the token ids of each word."""
         if self.rules is None:
             from tokenizers import Tokenizer
             self.rules = Tokenizer.from_str(self.stored)
-        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))]
+        normalise, split = self.rules.normalizer.normalize_str, self.rules.pre_tokenizer.pre_tokenize_str
+        numbers = {special: at for at, special in enumerate(self.specials)}
+        everything = "\n".join(texts)
+        special = any(special in everything for special in self.specials)
+        plans = []
+        for text in texts:
+            parts = self.parts(text) if special else [(text, None)]
+            plans.append([number for part, marker in parts for number in (
+                *[numbers.setdefault(word, len(numbers)) for word, _ in split(normalise(part))],
+                *([] if marker is None else [numbers[marker]]))])
+        spelled = list(numbers)[len(self.specials):]
+        merged = merge_pairs([[self.symbols[sign] for sign in (*word[:-1], word[-1] + self.ending)] for word in spelled],
+                             self.merges)
+        return plans, [[number] for number in self.specials.values()] + [[symbol - 1 for symbol in word] for word in merged]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        places: dict[str, int] = {}
-        planned = []
-        for text in texts:
-            plan = []
-            for part, special in self.parts(text):
-                plan += [places.setdefault(word, len(places)) for word in self.words(part)] if part else []
-                plan += [-1 - special] if special is not None else []
-            planned.append(plan)
-        symbols = [[self.vocabulary[s] for s in (*word[:-1], word[-1] + self.ending)] for word in places]
-        merged = merge_pairs(symbols, self.merges)
-        return [[number for step in plan for number in (merged[step] if step >= 0 else (-1 - step,))] for plan in planned]
-
-    def parts(self, text: str) -> Iterator[tuple[str, int | None]]:
-        """Plain parts of a text, each with the special token behind it."""
-        while True:
-            found = [(text.find(special), special) for special in self.specials]
-            found = [(at, -len(special), special) for at, special in found if at >= 0]
-            if not found:
-                yield text, None
-                return
-            at, _, special = min(found)
-            yield text[:at], self.specials[special]
-            text = text[at + len(special):]
+        plans, words = self.words(texts)
+        return [[number for word in plan for number in words[word]] for plan in plans]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids."""
-        return " ".join(self.tokens[number] for number in ids)
+        return " ".join([self.tokens[number] for number in ids])
 
     def digests(self, texts: list[str | None]) -> Iterator[tuple[int, str, str]]:
         """Token count and hashes of ids and decoded text, for texts that fit in memory together.
 
-        Words are told apart by blanks first, and what a chunk between two
-        blanks becomes is remembered.
+        No word spans a blank, so what stands between two is encoded once and
+        then remembered.
         """
-        chunked = [[chunk for chunk in (text or "").replace("\n", " ").split(" ") if chunk] for text in texts]
-        new = {chunk for chunks in chunked for chunk in chunks if chunk not in self.memo}
+        chunked = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if self.held > REMEMBERED:
-            self.memo, self.held = {}, 0
-            new = {chunk for chunks in chunked for chunk in chunks}
+            self.forget()
+        new = list({chunk for chunks in chunked for chunk in chunks if chunk not in self.memo})
         self.held += sum(map(len, new))
-        new = sorted(new)
-        for chunk, ids in zip(new, self.encode(new)):
-            self.memo[chunk] = " ".join(map(str, ids)), self.decode(ids), len(ids)
+        plans, words = self.words(new)
+        written = [(" ".join(map(str, ids)), self.decode(ids)) for ids in words]
+        for chunk, plan in zip(new, plans):
+            self.memo[chunk] = written[plan[0]] if len(plan) == 1 else tuple(
+                " ".join([written[word][side] for word in plan]) for side in (0, 1))
         for chunks in chunked:
-            found = [entry for entry in map(self.memo.__getitem__, chunks) if entry[2]]
-            ids, decoded = (" ".join([entry[side] for entry in found]).encode() for side in (0, 1))
-            yield sum([entry[2] for entry in found]), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+            ids, decoded = (" ".join(filter(None, side)) for side in zip(*map(self.memo.__getitem__, chunks)))
+            yield ids.count(" ") + bool(ids), *(hashlib.sha256(side.encode()).hexdigest() for side in (ids, decoded))
 
 
 def round_trips(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -177,9 +199,10 @@ def round_trips(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = ship(docs.sparkSession, PairEncoder(file.read()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # millions of small strings and no cycles: looking for them costs a quarter of the time
         for batch in batches:
             _, offsets = column_bytes(batch.column("text"))
-            for first, last in pieces(offsets):
+            for first, last in pieces(offsets, TOGETHER):
                 part = batch.slice(first, last - first)
                 found = list(encoder().digests(part.column("text").to_pylist()))
                 counts, ids, decoded = zip(*found)

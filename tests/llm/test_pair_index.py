@@ -54,22 +54,27 @@ def test_any_text_equals_the_library(encoder, library, texts):
     assert list(encoder.digests(texts)) == [expected(library, text) for text in texts]
 
 
+PAIRS = [(1, 2, 4), (2, 3, 5), (1, 1, 6), (4, 3, 7), (6, 1, 8), (6, 6, 9), (5, 4, 10), (4, 4, 11), (11, 11, 12)]
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.permutations(range(9)), st.lists(st.lists(st.integers(0, 2), max_size=14), max_size=4))
-def test_merges_one_by_one(order, words):
-    """A pair made late may rank before the one that made it; then it comes first."""
-    pairs = [(0, 1), (1, 2), (3, 2), (0, 4), (5, 0), (5, 5), (4, 0), (2, 2), (5, 1)]
-    joined = [3, 4, 5, 5, 6, 7, 8, 9, 10]
-    merges = {pair: (rank, new) for rank, pair, new in zip(order, pairs, joined)}
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=30), max_size=4))
+def test_merges_one_by_one(words):
+    ranks = {(left, right): rank for rank, (left, right, _) in enumerate(PAIRS)}
 
     def slowly(word):
         word = list(word)
-        while found := [(merges[p][0], at) for at, p in enumerate(zip(word, word[1:])) if p in merges]:
-            at = min(found)[1]
-            word[at:at + 2] = [merges[word[at], word[at + 1]][1]]
+        while found := [(ranks[pair], at) for at, pair in enumerate(zip(word, word[1:])) if pair in ranks]:
+            rank, at = min(found)
+            word[at:at + 2] = [PAIRS[rank][2]]
         return word
 
-    assert pair_index.merge_pairs(words, merges) == [slowly(word) for word in words]
+    assert pair_index.merge_pairs(words, pair_index.Merges(PAIRS)) == [slowly(word) for word in words]
+
+
+def test_vocabulary_out_of_order():
+    with pytest.raises(ValueError):
+        pair_index.Merges([(4, 3, 5), (1, 2, 4)])
 
 
 def test_report_covers_every_row(make_docs, library, path):
