@@ -18,6 +18,7 @@ import heapq
 import json
 import sys
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.bytewords import column_bytes, pieces
 from eventlens.llm.shipping import ship
 
-REMEMBERED = 4_000_000    # characters of words whose tokens a worker keeps
+REMEMBERED = 6_000_000    # characters of words whose tokens a worker keeps
 TOGETHER = 4 << 20        # bytes of texts whose new words are merged together
 RESULTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 
@@ -56,21 +57,25 @@ class Merges:
         return np.where(self.keys[found] == keys, self.order[found], -1)
 
 
-def merge_pairs(words: list[list[int]], merges: Merges) -> list[list[int]]:
-    """Each word's symbols after all merges; words are not empty."""
-    # a 0 stands before, between and behind words and never merges
-    symbols = np.array([0, *(symbol for word in words for symbol in (*word, 0))], np.int64)
+def merge_pairs(symbols: np.ndarray, merges: Merges) -> np.ndarray:
+    """The symbols of many words after all merges.
+
+    A 0 stands before, between and behind the words and never merges.
+    """
+    symbols = symbols.astype(np.int64)
     after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
     places: dict[int, list[np.ndarray]] = {}
     heap: list[int] = []
 
     def note(at: np.ndarray) -> None:
         ranks = merges.ranks(symbols[at], symbols[after[at]])
-        at, ranks = at[ranks >= 0], ranks[ranks >= 0]
-        order = np.argsort(ranks, kind="stable")
+        known = np.flatnonzero(ranks >= 0)
+        if not len(known):
+            return
+        order = known[np.argsort(ranks[known], kind="stable")]
         at, ranks = at[order], ranks[order]
-        firsts = np.flatnonzero(np.diff(ranks, prepend=-1))
-        for rank, first, last in zip(ranks[firsts].tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(at)]):
+        firsts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+        for rank, first, last in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], len(at)]):
             if rank not in places:
                 places[rank] = []
                 heapq.heappush(heap, rank)
@@ -80,8 +85,9 @@ def merge_pairs(words: list[list[int]], merges: Merges) -> list[list[int]]:
     while heap:
         rank = heapq.heappop(heap)
         left, right = merges.left[rank], merges.right[rank]
-        at = np.sort(np.concatenate(places.pop(rank)))
-        at = at[np.diff(at, prepend=-1) > 0]
+        at = np.concatenate(places.pop(rank))
+        if left == right:
+            at = np.unique(at)
         at = at[(symbols[at] == left) & (symbols[after[at]] == right)]  # others merged with another neighbour since
         if left == right:  # in a row of one symbol the places overlap: every other one merges
             linked = np.append(False, after[at[:-1]] == at[1:])[:len(at)]
@@ -93,10 +99,7 @@ def merge_pairs(words: list[list[int]], merges: Merges) -> list[list[int]]:
             symbols[at], symbols[beside] = merges.joined[rank], -1
             after[at], before[following] = following, at
             note(np.concatenate([before[at], at]))
-    symbols = symbols[symbols >= 0]
-    bounds = np.flatnonzero(symbols == 0).tolist()
-    symbols = symbols.tolist()
-    return [symbols[first + 1:last] for first, last in zip(bounds, bounds[1:])]
+    return symbols[symbols >= 0]
 
 
 class PairEncoder:
@@ -114,12 +117,16 @@ class PairEncoder:
             raise ValueError("not a BPE vocabulary whose tokens are joined by a space")
         self.stored, self.rules = stored, None
         self.specials = {token["content"]: token["id"] for token in described["added_tokens"]}
-        self.ending = model["end_of_word_suffix"] or ""
-        # symbols are ids plus 1
-        self.symbols = {token: number + 1 for token, number in model["vocab"].items()}
+        ending = model["end_of_word_suffix"] or ""
+        # symbols are ids plus 1; within words and at their end a character has different ones
+        symbols = {token: number + 1 for token, number in model["vocab"].items()}
+        signs = [sign for sign in symbols if len(sign) == 1]
+        self.inner, self.final = np.zeros((2, 1 + max(map(ord, signs))), np.int64)
+        self.inner[[*map(ord, signs)]] = [symbols[sign] for sign in signs]
+        self.final[[*map(ord, signs)]] = [symbols[sign + ending] for sign in signs]
         self.tokens = {number: token for token, number in (model["vocab"] | self.specials).items()}
         pairs = [merge if isinstance(merge, list) else merge.split(" ") for merge in model["merges"]]
-        self.merges = Merges([(self.symbols[left], self.symbols[right], self.symbols[left + right]) for left, right in pairs])
+        self.merges = Merges([(symbols[left], symbols[right], symbols[left + right]) for left, right in pairs])
         self.forget()
 
     def __getstate__(self) -> dict:
@@ -127,7 +134,8 @@ class PairEncoder:
 
     def forget(self) -> None:
         """Start the memory of encoded chunks anew."""
-        self.memo: dict[str, tuple[str, str]] = {}
+        self.ids: dict[str, str] = {}
+        self.decoded: dict[str, str] = {}
         self.held = 0
 
     def parts(self, text: str) -> Iterator[tuple[str, str | None]]:
@@ -147,16 +155,26 @@ class PairEncoder:
         numbers = {special: at for at, special in enumerate(self.specials)}
         everything = "\n".join(texts)
         special = any(special in everything for special in self.specials)
-        plans = []
-        for text in texts:
-            parts = self.parts(text) if special else [(text, None)]
-            plans.append([number for part, marker in parts for number in (
-                *[numbers.setdefault(word, len(numbers)) for word, _ in split(normalise(part))],
-                *([] if marker is None else [numbers[marker]]))])
-        spelled = list(numbers)[len(self.specials):]
-        merged = merge_pairs([[self.symbols[sign] for sign in (*word[:-1], word[-1] + self.ending)] for word in spelled],
-                             self.merges)
-        return plans, [[number] for number in self.specials.values()] + [[symbol - 1 for symbol in word] for word in merged]
+
+        # the usual case, if these rules keep plain letters together and put them in lower case
+        letters = [word for word, _ in split(normalise(ascii_letters))] == [ascii_letters.lower()]
+
+        def plan(text: str) -> list[int]:
+            if letters and text.isascii() and text.isalpha():
+                return [numbers.setdefault(text.lower(), len(numbers))]
+            return [numbers.setdefault(word, len(numbers)) for word, _ in split(normalise(text))]
+
+        if special:
+            plans = [[number for part, marker in self.parts(text)
+                      for number in (*plan(part), *([] if marker is None else [numbers[marker]]))] for text in texts]
+        else:
+            plans = [plan(text) for text in texts]
+        spelled = "\0".join(["", *list(numbers)[len(self.specials):], ""])
+        codes = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
+        merged = merge_pairs(np.where(np.append(codes[1:], 0) == 0, self.final[codes], self.inner[codes]), self.merges)
+        bounds = np.flatnonzero(merged == 0).tolist()
+        ids = (merged - 1).tolist()
+        return plans, [[number] for number in self.specials.values()] + [ids[a + 1:b] for a, b in zip(bounds, bounds[1:])]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
@@ -176,15 +194,14 @@ class PairEncoder:
         chunked = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if self.held > REMEMBERED:
             self.forget()
-        new = list({chunk for chunks in chunked for chunk in chunks if chunk not in self.memo})
+        new = list({chunk for chunks in chunked for chunk in chunks if chunk not in self.ids})
         self.held += sum(map(len, new))
         plans, words = self.words(new)
-        written = [(" ".join(map(str, ids)), self.decode(ids)) for ids in words]
-        for chunk, plan in zip(new, plans):
-            self.memo[chunk] = written[plan[0]] if len(plan) == 1 else tuple(
-                " ".join([written[word][side] for word in plan]) for side in (0, 1))
+        for memo, written in ((self.ids, [" ".join(map(str, ids)) for ids in words]), (self.decoded, [*map(self.decode, words)])):
+            memo.update(zip(new, [written[plan[0]] if len(plan) == 1 else " ".join([written[word] for word in plan])
+                                  for plan in plans]))
         for chunks in chunked:
-            ids, decoded = (" ".join(filter(None, side)) for side in zip(*map(self.memo.__getitem__, chunks)))
+            ids, decoded = (" ".join(filter(None, map(side.__getitem__, chunks))) for side in (self.ids, self.decoded))
             yield ids.count(" ") + bool(ids), *(hashlib.sha256(side.encode()).hexdigest() for side in (ids, decoded))
 
 

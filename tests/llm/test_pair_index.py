@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,7 +70,8 @@ def test_merges_one_by_one(words):
             word[at:at + 2] = [PAIRS[rank][2]]
         return word
 
-    assert pair_index.merge_pairs(words, pair_index.Merges(PAIRS)) == [slowly(word) for word in words]
+    merged = pair_index.merge_pairs(np.array([0, *(s for word in words for s in (*word, 0))]), pair_index.Merges(PAIRS))
+    assert merged.tolist() == [0, *(s for word in words for s in (*slowly(word), 0))]
 
 
 def test_vocabulary_out_of_order():
