@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.sampling import repo_hour_key
 from eventlens.functions.sql import event_time_sql
-from eventlens.operators import (activity, approx, derive, estimate, lead_times, quality, rankings, releases,
+from eventlens.operators import (activity, approx, derive, estimate, lead_times, quality, rankings, related, releases,
                                  reports, repos, sessions, studies)
 from eventlens.schema import flatten_events
-from eventlens.plans import batch, catalog
+from eventlens.plans import batch, catalog, dashboard
 from eventlens.session import ensure_utc, fresh_dir
 from eventlens.sources import lines as raw_lines
 from eventlens.sources import tables
@@ -405,6 +405,18 @@ def delivery_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines.delivery_gap_report(lines(spark, data_dir))
 
 
+def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard rankings of every delivered day, stored, with positions on the day before."""
+    target = fresh_dir(spark, "daily_dashboard")
+    dashboard.build_days(lines(spark, data_dir), target)
+    return dashboard.dashboard(spark, target)
+
+
+def related_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repository, the five others whose stargazers overlap most with its own."""
+    return related.related_repositories(events(spark, data_dir))
+
+
 def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly commit table, stored once under the shared folder."""
     target = fresh_dir(spark, "hourly_commit_counts")

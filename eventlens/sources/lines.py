@@ -108,11 +108,17 @@ def valid_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return checked.select(*keep, *nested(F.col("event")))
 
 
-def parsed_events(lines: DataFrame) -> DataFrame:
+def parsed_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Nested events of every non-blank line, as a JSON reader would give
     them: malformed lines as all-null rows, wrong-kind fields null."""
     checked = check_lines(lines).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
-    return checked.select(*nested(F.col("event")))
+    return checked.select(*keep, *nested(F.col("event")))
+
+
+def delivery_day(file_name: Column) -> Column:
+    """UTC date at the start of a delivery file's name; null without one."""
+    day = F.regexp_extract(file_name, "^[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return F.to_date(F.try_to_timestamp(day, F.lit("yyyy-MM-dd")))
 
 
 def delivery_hour(file_name: Column) -> Column:
