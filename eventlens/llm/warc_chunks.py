@@ -192,11 +192,14 @@ def store_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     html = F.coalesce(F.col("html"), F.lit(""))
     name = lambda page_id: F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")))
+    # copies are found by their sums alone; the pages themselves are dealt by page, so no group of equal ones meets
     sums = pages.select("page_id", F.sha1(F.encode(html, "UTF-8")).alias("sha1")).distinct()
-    kept = sums.groupBy("sha1").agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies"))
+    kept = sums.groupBy("sha1").agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    copies = (sums.join(kept, "sha1").where(~F.col("page_id").eqNullSafe(F.col("first_id")))
+              .select(F.col("page_id").alias("copy_id"), F.col("sha1").alias("copy_sha1"), "first_id"))
     decided = (pages.select("page_id", "url", html.alias("html")).withColumn("sha1", F.sha1(F.encode("html", "UTF-8")))
-               .join(kept.where("copies > 1"), "sha1", "left"))
-    revisit = F.col("copies").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+               .join(copies, F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("sha1") == F.col("copy_sha1")), "left"))
+    revisit = F.col("copy_sha1").isNotNull()
     records = decided.select(
         name(F.col("page_id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, name(F.col("first_id"))).alias("refers_to"), "url", "sha1", "html")
