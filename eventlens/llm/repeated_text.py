@@ -34,6 +34,7 @@ CHUNK = 1 << 20
 RUN_LENGTH = 150_000       # suffixes sorted together before they are sent
 PART_BYTES = 8 << 20       # text per receiving group
 HOT_SHARE = 2_000          # a core is common if one in so many suffixes of a run has it
+SLICE = 1 << 14            # suffixes whose bytes are laid out as wider numbers together
 LAST_ID = (1 << 63) - 1
 
 SPANS = "doc_id bigint, first bigint, end bigint"
@@ -89,18 +90,24 @@ def text_anchors(column: pa.Array) -> Iterator[tuple]:
 
 def contexts(data: np.ndarray, places: np.ndarray, near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes from each anchor on, and those before it backwards; zero where not needed."""
-    step = np.arange(WINDOW)
-    right = data[np.minimum(places[:, None] + step, len(data) - 1)]
-    right[step >= WINDOW - near[:, None]] = 0
-    step = np.arange(REACH)
-    left = data[np.maximum(places[:, None] - 1 - step, 0)]
-    left[step >= far[:, None]] = 0
+    right, left = np.empty((len(places), WINDOW), np.uint8), np.empty((len(places), REACH), np.uint8)
+    ahead, back = np.arange(WINDOW), np.arange(REACH)
+    for first in range(0, len(places), SLICE):
+        some = slice(first, first + SLICE)
+        at = places[some, None]
+        right[some] = np.where(ahead < WINDOW - near[some, None], data[np.minimum(at + ahead, len(data) - 1)], 0)
+        left[some] = np.where(back < far[some, None], data[np.maximum(at - 1 - back, 0)], 0)
     return right, left
 
 
-def row_hashes(rows: np.ndarray) -> np.ndarray:
-    factors = np.random.default_rng(3).integers(1, 1 << 63, rows.shape[1], dtype=np.uint64) | np.uint64(1)
-    return mix(np.einsum("ij,j->i", rows.astype(np.uint64), factors))
+def row_hashes(*columns: np.ndarray) -> np.ndarray:
+    """A hash of each row of byte columns put side by side."""
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for first in range(0, len(hashes), SLICE):
+        rows = np.column_stack([column[first:first + SLICE].astype(np.uint8) for column in columns])
+        factors = np.random.default_rng(3).integers(1, 1 << 63, rows.shape[1], dtype=np.uint64) | np.uint64(1)
+        hashes[first:first + SLICE] = mix(np.einsum("ij,j->i", rows.astype(np.uint64), factors))
+    return hashes
 
 
 def suffix_order(right: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -306,7 +313,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
             right, left, doc, place, near, far, part = (np.concatenate(x) for x in zip(*held))
             order = suffix_order(right, part)
             # equal neighbours of one run: the earliest is sent for all
-            same = row_hashes(np.column_stack([right, left, near, far]))
+            same = row_hashes(right, left, near[:, None], far[:, None])
             order = order[np.lexsort((place[order], doc[order], same[order]))]
             repeat = np.append(False, same[order][1:] == same[order][:-1])
             own = np.maximum.accumulate(np.where(repeat, 0, np.arange(len(order))))
@@ -330,22 +337,23 @@ def later_copies(docs: DataFrame) -> DataFrame:
             for data, text, offsets, place, near, far, cores in text_anchors(batch.column("text")):
                 common = np.isin(cores, hot.value)
                 groups = [(np.flatnonzero(~common), None)]
-                if common.any():  # strings around common cores part ways: each is sorted by all of its bytes
-                    rows = np.flatnonzero(common)
+                # strings around common cores part ways: each is sorted by all of its bytes
+                every = np.flatnonzero(common)
+                for first in range(0, len(every), SLICE // REACH):
+                    rows = every[first:first + SLICE // REACH]
                     sizes = far[rows] - near[rows] + 1
-                    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                    groups.append((np.repeat(rows, sizes), step))
+                    groups.append((np.repeat(rows, sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)))
                 for rows, step in groups:
                     closest = near[rows] if step is None else near[rows] + step
                     farthest = far[rows] if step is None else closest
                     right, left = contexts(data, place[rows], closest, farthest)
-                    key = cores[rows] if step is None else row_hashes(np.column_stack([right, left]))
+                    key = cores[rows] if step is None else row_hashes(right, left)
                     held.append((right, left, ids[text[rows]], place[rows] - offsets[text[rows]], closest, farthest,
                                  (mix(key) % np.uint64(parts)).astype(np.int64)))
                     count += len(rows)
-                if count >= RUN_LENGTH:
-                    yield send()
-                    held, count = [], 0
+                    if count >= RUN_LENGTH:
+                        yield send()
+                        held, count = [], 0
         if count:
             yield send()
 
@@ -366,10 +374,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     ``kept`` holds the remaining bytes.  Texts are compared as UTF-8; a null
     text is empty, and texts under 100 bytes stay whole.  A null doc_id counts
-    as larger than any.  Rows that share a doc_id count as one document: they
-    should share a text, and are no copies of each other.
+    as larger than any.  Rows that share a doc_id, or have none and the same
+    text, count as one document: they should share a text, and are no copies
+    of each other.
     """
-    order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
+    without_id = F.lit(LAST_ID) - F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    order = F.coalesce(F.col("doc_id").cast("bigint"), without_id)
     texts = docs.select("doc_id", order.alias("order"), F.coalesce("text", F.lit("")).alias("text"))
     spans = later_copies(texts.select(F.col("order").alias("doc_id"), "text"))
     cuts = spans.groupBy(F.col("doc_id").alias("order")).agg(F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
