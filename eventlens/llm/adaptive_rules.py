@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.components import with_rows
 from eventlens.session import fresh_dir
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -98,10 +99,10 @@ def text_measures(text: Column) -> Column:
         F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, source`` with the counts and the plain rules' verdict."""
-    found = docs.select("doc_id", "lang", "source", text_measures(F.col("text")).alias("m"))
-    counts = found.select("doc_id", "lang", "source", "m.words.n_words", "m.words.word_chars", "m.n_symbols",
+def measured(docs: DataFrame, key: str) -> DataFrame:
+    """``key``, ``lang``, ``source`` with the counts and the plain rules' verdict."""
+    found = docs.select(key, "lang", "source", text_measures(F.col("text")).alias("m"))
+    counts = found.select(key, "lang", "source", "m.words.n_words", "m.words.word_chars", "m.n_symbols",
                           "m.lines.n_dup_lines", "m.words.n_repeat_words", "m.words.n_echo_words", "m.lines.n_lines")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return counts.withColumn("base_failed", failed)
@@ -150,10 +151,10 @@ def fences(sketch: DataFrame) -> DataFrame:
                  F.map_from_entries(F.collect_list(F.struct("measure", F.struct("low", "high")))).alias("range")))
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Counts and verdict of every document.
 
-    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    Columns: doc_id (or ``key``), n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept.  Null and empty texts have no words and
     fail.  A null language or source is a group of its own.  Repeated rows are
     judged each; further columns of ``docs`` are ignored.  An empty table gives
@@ -161,7 +162,7 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     stored = fresh_dir(spark, "text-measures")
-    measured(docs).write.parquet(stored)  # the texts are read and measured once
+    measured(docs, key).write.parquet(stored)  # the texts are read and measured once
     counts = spark.read.parquet(stored)
     limits = fences(sketches(counts))
     level = lambda n, *names: limits.where((F.col("level") == n) & ((F.col("total") >= MIN_GROUP) | (n == 2))).select(
@@ -175,15 +176,14 @@ def judge(docs: DataFrame) -> DataFrame:
     usual = reduce(Column.__and__, (rate.between(accepted[name]["low"], accepted[name]["high"])
                                     for name, rate in rates().items()))
     kept = ~F.col("base_failed") & F.coalesce(usual, F.lit(True))
-    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return joined.select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", kept.alias("kept"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged.
 
-    A document is known by its doc_id: rows that share one go together when
-    any of them is rejected; rows with a null doc_id likewise.
+    Each row is judged by its own text, whatever its doc_id.
     """
-    rejected = judge(docs).where(~F.col("kept")).select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["__rejected"]), "left_anti")
+    rows = with_rows(docs, "judged")
+    return rows.join(judge(rows, "__row").where(~F.col("kept")).select("__row"), "__row", "left_anti").drop("__row")

@@ -16,6 +16,15 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def with_rows(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, stored, with a number of its own for every row in ``__row``.
+
+    Decisions about single rows are joined back by it, so that rows with equal
+    or null ids are told apart.
+    """
+    return stored(frame.withColumn("__row", F.monotonically_increasing_id()), label)
+
+
 def tangled(edges: DataFrame) -> bool:
     """Whether some node hangs below several others, or below one that hangs itself."""
     ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))

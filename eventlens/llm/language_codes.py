@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.bytewords import LETTER_WORDS, LOWER, column_bytes, pieces
+from eventlens.llm.shipping import ship
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
@@ -150,12 +151,12 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     if model is None:
         found = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     else:
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shipped = ship(docs.sparkSession, model)
 
         @F.arrow_udf("struct<lang:string,score:double>")
         def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
-                yield shared.value.predict(column)
+                yield shipped().predict(column)
 
         found = predict("text")
     return (docs.withColumn("language", found)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.bytewords import mix
+from eventlens.llm.shipping import ship
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 SPACES = (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -178,12 +179,12 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
     The vocabulary, whose size its file fixes, is sent to each worker once;
     what a worker remembers of counted pieces lasts from task to task.
     """
-    shared = spark.sparkContext.broadcast(MergeCounter.from_file(tokenizer_path))
+    counter = ship(spark, MergeCounter.from_file(tokenizer_path))
 
     @F.arrow_udf("bigint")
     def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array(shared.value.count_column(column), pa.int64())
+            yield pa.array(counter().count_column(column), pa.int64())
 
     return count_tokens
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.bytewords import SPACED_WORDS, WordHasher, column_bytes, mix, pieces
-from eventlens.llm.components import components, stored
+from eventlens.llm.components import components, stored, with_rows
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -273,9 +273,14 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the rows with its smallest doc_id."""
-    copies = near_duplicates(docs, words).where(~F.col("kept")).select(F.col("doc_id").alias("__copy")).distinct()
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["__copy"]), "left_anti")
+    """``docs`` without near-duplicates: of each group the first row, as stored, stays.
+
+    Rows are told apart by themselves, so of equal texts one stays whether or
+    not they have doc_ids or share them.  Rows without words all stay.
+    """
+    rows = with_rows(docs, "rows")
+    copies = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words).where(~F.col("kept"))
+    return rows.join(copies.select(F.col("doc_id").alias("__row")), "__row", "left_anti").drop("__row")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.bytewords import LETTER_WORDS, WordHasher, column_bytes, pieces
+from eventlens.llm.shipping import ship
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -155,7 +156,7 @@ def _search_column(text: Column, search) -> Column:
     def find_items(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(LETTER_WORDS)
         for column in columns:
-            yield search.value.search(column, hasher)
+            yield search().search(column, hasher)
 
     return find_items.asNondeterministic()(text)  # so that it runs once per row
 
@@ -181,7 +182,7 @@ def with_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         text = part["text"].combine_chunks() if part.num_rows else pa.array([], pa.string())
         search = SuffixSearch(part["item_id"].to_pylist(), text, window)
         found.append(f"__benchmark_block_{block}")
-        out = out.withColumn(found[-1], _search_column(F.col("text"), spark.sparkContext.broadcast(search)))
+        out = out.withColumn(found[-1], _search_column(F.col("text"), ship(spark, search)))
     matches = F.flatten(F.array(*(F.col(name)["matches"] for name in found)))
     out = out.withColumn("benchmark_match", F.struct(F.col(found[0])["n_words"].alias("n_words"),
                                                      matches.alias("matches")))
