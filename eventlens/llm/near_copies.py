@@ -273,14 +273,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the first row, as stored, stays.
+    """``docs`` without near-duplicates: of each group one row with its smallest doc_id stays.
 
     Rows are told apart by themselves, so of equal texts one stays whether or
     not they have doc_ids or share them.  Rows without words all stay.
     """
     rows = with_rows(docs, "rows")
-    copies = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words).where(~F.col("kept"))
-    return rows.join(copies.select(F.col("doc_id").alias("__row")), "__row", "left_anti").drop("__row")
+    groups = (near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words)
+              .select(F.col("doc_id").alias("__row"), "component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first.__row"))
+    return rows.join(groups.join(first, "__row", "left_anti").select("__row"), "__row", "left_anti").drop("__row")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
