@@ -1,10 +1,10 @@
 """Raw delivery lines: read JSON-lines files, validate lines, parse events.
 
 A *lines* frame has one row per line of a delivery file:
-``file_name string, line_no bigint, line string``.  Delivery files are
-sharded hourly files, so :func:`read_lines` reads each file whole (which
-keeps the exact line text and gives each line its number) and splits it
-into lines on the executors.
+``file_name string, line_no bigint, line string``.  Jobs that only want the
+events take :func:`stream_lines`, which holds one line at a time whatever the
+size of a file.  Only where a line must be found again by its number does
+:func:`read_lines` read each (hourly, sharded) file whole and split it.
 
 Validation gives every line the first reason it cannot become a clean
 event, or null for a valid line:
@@ -43,6 +43,14 @@ from eventlens.sources.validate import classify_line
 REASONS = ("blank", "not_json", "not_object", "bad_field", "no_id", "bad_time")
 
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line (``line``) of every file under ``path``, without numbers.
+
+    Lines end at LF only, so a trailing CR stays.  A missing path is an error.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``, numbered from 1 per file.
 
@@ -169,4 +177,4 @@ def scan_json_events(spark: SparkSession, path: str) -> DataFrame:
     """
     from eventlens.schema import flatten_events
 
-    return flatten_events(parsed_events(read_lines(spark, path)))
+    return flatten_events(parsed_events(stream_lines(spark, path)))
