@@ -129,8 +129,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data:
 
     Each row carries the SHA-1 and the length of the payload so far.  The last
     row of a record also has its whole payload's digest and length: of the
-    bytes read for a response, which must agree with the header, and as
-    recorded for a revisit, whose payload lies with another record.
+    bytes read, which must agree with a SHA-1 in the header, or as recorded for
+    a revisit, whose payload lies with another record.  Records of every type
+    are read; those that don't hold an HTTP message are payload as a whole.
     """
     def records(path: str) -> Iterator[tuple]:
         store, _ = open_store(path)
@@ -138,11 +139,13 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data:
             reader = ArchiveReader(stream, chunk_bytes)
             while (head := reader.until(b"\r\n\r\n")) is not None:
                 fields = header_fields(head)
-                http = reader.until(b"\r\n\r\n")
-                left = int(fields["content-length"]) - len(http) - 4
-                told = fields["warc-payload-digest"].removeprefix("sha1:")
+                left, http = int(fields["content-length"]), {}
+                if fields.get("content-type", "").startswith("application/http"):
+                    told_by_server = reader.until(b"\r\n\r\n")
+                    left, http = left - len(told_by_server) - 4, header_fields(told_by_server)
+                method, _, told = fields.get("warc-payload-digest", "").partition(":")
                 keys = (fields["warc-record-id"].strip("<>"), fields["warc-type"],
-                        fields.get("warc-refers-to", "").strip("<>") or None, fields["warc-target-uri"])
+                        fields.get("warc-refers-to", "").strip("<>") or None, fields.get("warc-target-uri"))
                 revisit = keys[1] == "revisit"
                 running, done, number = hashlib.sha1(), 0, 0
                 while True:
@@ -150,9 +153,10 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data:
                     running.update(data)
                     left, done = left - len(data), done + len(data)
                     digest = base64.b32encode(running.digest()).decode()
-                    if not left and not revisit and digest != told:
+                    if not left and not revisit and method == "sha1" and digest != told:
                         raise ValueError(f"{keys[0]} in {path}: the payload doesn't match its digest")
-                    whole = (told, int(header_fields(http)["content-length"]) if revisit else done)
+                    size = http.get("content-length")
+                    whole = (told or None, size and int(size)) if revisit else (digest, done)
                     yield (*keys, number, data if with_data else None, running.hexdigest(), done,
                            *((None, None) if left else whole), not left)
                     number += 1
