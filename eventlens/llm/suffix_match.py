@@ -66,6 +66,8 @@ class SuffixSearch:
     def suffix_array(self, words: np.ndarray) -> np.ndarray:
         """Positions of known words in the order of their next ``window`` words."""
         array = np.flatnonzero(words[:-self.window])
+        if not len(array):
+            return array
         slots, groups = np.arange(len(array)), np.zeros(len(array), np.int64)
         for depth in range(0, self.window, self.packed):
             count = min(self.packed, self.window - depth)
@@ -162,8 +164,8 @@ def _search_column(text: Column, search) -> Column:
 
 
 def with_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with a column ``benchmark_match``: ``n_words``, ``matches``, ``n_hit``.
+                 block_bytes: int = BLOCK_BYTES, name: str = "benchmark_match") -> DataFrame:
+    """``docs`` with a column ``benchmark_match`` (or ``name``): ``n_words``, ``matches``, ``n_hit``.
 
     ``matches`` lists the longest runs of at least ``window`` equal words (a
     shorter item must occur whole), ``n_hit`` counts the document's words in
@@ -183,11 +185,9 @@ def with_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         search = SuffixSearch(part["item_id"].to_pylist(), text, window)
         found.append(f"__benchmark_block_{block}")
         out = out.withColumn(found[-1], _search_column(F.col("text"), ship(spark, search)))
-    matches = F.flatten(F.array(*(F.col(name)["matches"] for name in found)))
-    out = out.withColumn("benchmark_match", F.struct(F.col(found[0])["n_words"].alias("n_words"),
-                                                     matches.alias("matches")))
-    return out.withColumn("benchmark_match", F.col("benchmark_match").withField(
-        "n_hit", covered_words(F.col("benchmark_match.matches")))).drop(*found)
+    matches = F.flatten(F.array(*(F.col(block)["matches"] for block in found)))
+    out = out.withColumn(name, F.struct(F.col(found[0])["n_words"].alias("n_words"), matches.alias("matches")))
+    return out.withColumn(name, F.col(name).withField("n_hit", covered_words(F.col(f"{name}.matches")))).drop(*found)
 
 
 def covered_words(matches: Column) -> Column:
@@ -207,7 +207,7 @@ def covered_words(matches: Column) -> Column:
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that repeat no item, with their columns unchanged."""
-    return (with_matches(docs, items, window).where("benchmark_match.n_hit = 0").drop("benchmark_match"))
+    return (with_matches(docs, items, window, name="__match").where("__match.n_hit = 0").drop("__match"))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import (adaptive_rules, bin_packing, language_codes, merge_counts, near_copies, pii_votes,
                            repeated_text, suffix_match)
@@ -65,6 +66,13 @@ def test_benchmark_matches(spark, make_docs, texts):
     assert clean.count() == sum(not r.contaminated for r in found.values())
 
 
+def test_decontamination_keeps_all_columns(spark, make_docs):
+    docs = make_docs({1: "one two three four", 2: "clean"}).withColumn("benchmark_match", F.lit("mine"))
+    items = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    kept = suffix_match.decontaminate(docs, items)
+    assert kept.columns == docs.columns and [(row.doc_id, row.benchmark_match) for row in kept.collect()] == [(2, "mine")]
+
+
 def test_benchmark_in_blocks_gives_the_same(spark, make_docs, texts):
     bench = spark.createDataFrame([(i, texts[i]) for i in range(12)], "item_id bigint, text string")
     hits = lambda **options: {r.doc_id: r.n_hit for r in suffix_match.with_matches(make_docs(texts), bench, **options)
