@@ -2,13 +2,13 @@
 
 Each worker builds suffix arrays over the words of its documents, a shard of
 texts at a time, and binary-searches every benchmark suffix in them.  That
-finds all places where enough words in a row agree; neighbouring places on
-one diagonal join into the longest verbatim matches, with their locations in
-item and document.  Suffixes that start with a word no item has can't match
+finds all places where enough words in a row agree.  Those where an agreement
+begins or ends give the longest verbatim matches, with their locations in item
+and document.  Suffixes that start with a word no item has can't match
 any and stay out of the arrays.
 
-The benchmark is sent to the workers in blocks of bounded size; each block
-is searched for in all documents, so a benchmark of any size works.
+The benchmark is sent to the workers in blocks of bounded size, a few at a
+time: a larger benchmark takes more passes over the documents, not more memory.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.bytewords import LETTER_WORDS, WordHasher, column_bytes, pieces
+from eventlens.llm.components import stored
 from eventlens.llm.shipping import ship
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
+BLOCKS_AT_ONCE = 4
 SHARD_BYTES = 2 << 20
 
 MATCH = "struct<item_id:string,item_word:int,doc_word:int,n_words:int>"
@@ -101,26 +103,58 @@ class SuffixSearch:
             high[open_[~right]] = middle[~right]
         return low
 
+    def unequal(self, words: np.ndarray, places: np.ndarray, edges: np.ndarray, chosen: np.ndarray,
+                group: np.ndarray, offset: int) -> np.ndarray:
+        """Pairs of an item suffix and a place of its group that differ ``offset`` words on.
+
+        Rows of the result: item, word in the items, word in the shard.  What lies
+        outside the item differs from everything.
+        """
+        owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        beside = words[places + offset]
+        order = np.lexsort((beside, owner))
+        keys = (owner << self.bits) | beside[order]
+        item, own = self.items[chosen], self.suffixes[chosen]
+        inside = (own + offset >= self.bounds[item]) & (own + offset < self.bounds[item + 1])
+        equal = (group << self.bits) | self.words[own + offset]
+        low = np.searchsorted(keys, equal)
+        skipped = np.where(inside, np.searchsorted(keys, equal, side="right") - low, 0)
+        count = edges[group + 1] - edges[group] - skipped
+        which = np.repeat(np.arange(len(chosen)), count)
+        at = np.arange(len(which)) + np.repeat(edges[group] - np.cumsum(count) + count, count)
+        at += np.where(at >= low[which], skipped[which], 0)
+        return np.stack([item[which], own[which], places[order][at]])
+
     def matches(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Longest verbatim matches: item, word in the items, word in the shard, length."""
+        """Longest verbatim match of each item from each place: item, word in the
+        items, word in the shard, length.
+
+        A match begins where the words before differ and ends where the words
+        after do.  Only such pairs of places are listed, so that a text and an
+        item of one repeated word don't pair every place with every other.
+        """
         array = self.suffix_array(words)
-        found = []
-        for depth in np.unique(self.depths).tolist():
+        begins, ends = [np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+        for depth in np.unique(self.depths).tolist() if len(array) else []:
             chosen = np.flatnonzero(self.depths == depth)
-            low = self.bound(words, array, self.suffixes[chosen], depth, False)
-            count = self.bound(words, array, self.suffixes[chosen], depth, True) - low
-            which = np.repeat(chosen, count)
-            rank = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-            found.append((self.items[which], self.suffixes[which], array[np.repeat(low, count) + rank],
-                          np.full(len(which), depth)))
-        item, own, place, size = (np.concatenate(parts) for parts in zip(*found)) if found else [np.zeros(0, int)] * 4
-        # matches that continue one another lie on one diagonal, a word apart
-        order = np.lexsort((place, place - own, item))
+            low, high = (self.bound(words, array, self.suffixes[chosen], depth, after) for after in (False, True))
+            chosen, low, high = chosen[high > low], low[high > low], high[high > low]
+            # suffixes that start with the same words share a group of places
+            lows, sample, group = np.unique(low, return_index=True, return_inverse=True)
+            sizes = high[sample] - lows
+            edges = np.append(0, np.cumsum(sizes))
+            places = array[np.arange(edges[-1]) + np.repeat(lows - edges[:-1], sizes)]
+            begins.append(self.unequal(words, places, edges, chosen, group, -1))
+            ends.append(self.unequal(words, places, edges, chosen, group, depth))
+        # on each diagonal the first beginning belongs to the first end, and so on
+        (item, own, place), (_, _, last) = (
+            pairs[:, np.lexsort((pairs[2], pairs[2] - pairs[1], pairs[0]))]
+            for pairs in (np.concatenate(begins, axis=1), np.concatenate(ends, axis=1)))
+        size = last - place + np.minimum(np.diff(self.bounds), self.window)[item]
+        order = np.lexsort((-size, place, item))
         item, own, place, size = item[order], own[order], place[order], size[order]
-        first = np.ones(len(item), bool)
-        first[1:] = (item[1:] != item[:-1]) | (np.diff(place) != 1) | (np.diff(own) != 1)
-        last = np.append(first[1:], True)[:len(first)]
-        return item[first], own[first], place[first], place[last] - place[first] + size[last]
+        longest = np.append(True, (np.diff(item) != 0) | (np.diff(place) != 0))[:len(item)]
+        return item[longest], own[longest], place[longest], size[longest]
 
     def search(self, column: pa.Array, hasher: WordHasher) -> pa.Array:
         """Word count and matches of each text."""
@@ -180,6 +214,8 @@ def with_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     blocks = held // block_bytes + 1
     out, found = docs, []
     for block in range(blocks):
+        if block and block % BLOCKS_AT_ONCE == 0:
+            out = stored(out, "benchmark-matches")
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         text = part["text"].combine_chunks() if part.num_rows else pa.array([], pa.string())
         search = SuffixSearch(part["item_id"].to_pylist(), text, window)

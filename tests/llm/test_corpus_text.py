@@ -6,13 +6,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import (adaptive_rules, bin_packing, language_codes, merge_counts, near_copies, pii_votes,
                            repeated_text, suffix_match)
+from eventlens.llm.bytewords import LETTER_WORDS, WordHasher
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -244,3 +247,46 @@ def test_empty_tables(spark, make_docs):
     assert language_codes.held_out_predictions(none).count() == 0
     assert suffix_match.contamination_report(none, bench).count() == 0
     assert suffix_match.contamination_report(make_docs({1: "a b"}), bench).first().n_hit == 0
+
+
+def test_matches_of_repeated_words_are_the_longest():
+    # few different words, so that items and texts repeat themselves in many ways
+    pick = random.Random(5)
+    for _ in range(60):
+        items = ["".join(pick.choices("ab", k=pick.randint(1, 12))) for _ in range(3)]
+        texts = ["".join(pick.choices("abx", weights=(6, 3, 1), k=pick.randint(0, 40))) for _ in range(4)]
+        search = suffix_match.SuffixSearch(list("ABC"), pa.array([" ".join(item) for item in items]), 4)
+        found = search.search(pa.array([" ".join(text) for text in texts]), WordHasher(LETTER_WORDS)).to_pylist()
+        for text, row in zip(texts, found):
+            longest = {}
+            for name, item in zip("ABC", items):
+                for own in range(len(item)):
+                    for at in range(len(text)):
+                        size = len(os.path.commonprefix([item[own:], text[at:]]))
+                        begins = not own or not at or item[own - 1] != text[at - 1]
+                        if begins and size >= min(4, len(item)):
+                            longest[name, at] = max(size, longest.get((name, at), 0))
+            assert {(m["item_id"], m["doc_word"]): m["n_words"] for m in row["matches"]} == longest
+            for m in row["matches"]:
+                item = items["ABC".index(m["item_id"])]
+                assert (item[m["item_word"]:][:m["n_words"]] == text[m["doc_word"]:][:m["n_words"]])
+
+
+def test_one_word_repeated_takes_little_memory():
+    search = suffix_match.SuffixSearch(["a"], pa.array(["word " * 1000]), 10)
+    text = pa.array(["word " * 200_000])
+    tracemalloc.start()
+    row = search.search(text, WordHasher(LETTER_WORDS))[0].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 << 20
+    assert row["n_words"] == 200_000 and max(m["doc_word"] + m["n_words"] for m in row["matches"]) == 200_000
+    assert row["matches"][0] == {"item_id": "a", "item_word": 0, "doc_word": 0, "n_words": 1000}
+
+
+def test_large_benchmark_takes_several_passes(spark, make_docs, texts, monkeypatch):
+    monkeypatch.setattr(suffix_match, "BLOCKS_AT_ONCE", 2)
+    bench = spark.createDataFrame([(i, texts[i]) for i in range(12)], "item_id bigint, text string")
+    hits = [{r.doc_id: r.n_hit for r in suffix_match.with_matches(make_docs(texts), bench, block_bytes=size)
+             .select("doc_id", "benchmark_match.n_hit").collect()} for size in (1500, 1 << 20)]
+    assert hits[0] == hits[1]
