@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.sampling import repo_hour_key
 from eventlens.functions.sql import event_time_sql
-from eventlens.operators import (activity, approx, derive, estimate, lead_times, quality, rankings, related, releases,
-                                 reports, repos, sessions, studies)
+from eventlens.operators import (activity, approx, backlog, derive, estimate, lead_times, quality, rankings, related,
+                                 releases, reports, repos, retention, sessions, studies)
 from eventlens.schema import flatten_events
 from eventlens.plans import batch, catalog, dashboard
 from eventlens.session import ensure_utc, fresh_dir
@@ -352,6 +352,22 @@ def pull_request_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_times.pull_request_lead_times(load(spark, data_dir, "event_history"), events(spark, data_dir))
 
 
+def pull_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository and day, the pull requests left open and the oldest of them."""
+    return backlog.pull_request_backlog(load(spark, data_dir, "event_history"), events(spark, data_dir))
+
+
+def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first contribution, how many accounts contribute again in later weeks."""
+    return retention.contributor_retention(load(spark, data_dir, "event_history"), events(spark, data_dir))
+
+
+def repo_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name and language of each repository with its period, stored as a table."""
+    return batch.store_catalog_history(spark, fresh_dir(spark, "repo_catalog_history"),
+                                       load(spark, data_dir, CATALOG), events(spark, data_dir))
+
+
 # --- approximate answers ------------------------------------------------------
 
 def approx_distinct_actors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
