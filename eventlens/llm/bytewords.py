@@ -107,5 +107,16 @@ class WordHasher:
         terms *= self.in_word[data]
         return mix(np.add.reduceat(terms, starts) * self.inverse[starts])
 
+    def stretches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes from each start to its end; stretches may overlap."""
+        if not len(starts):
+            return np.zeros(0, np.uint64)
+        first, last = int(starts.min()), int(ends.max())
+        self._grow(last - first + 1)
+        sums = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(self.values[data[first:last]] * self.powers[:last - first], out=sums[1:])
+        starts, ends = starts - first, ends - first
+        return mix((sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

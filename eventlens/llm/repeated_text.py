@@ -3,19 +3,18 @@
 A byte goes when a string of 100 bytes around it also starts earlier: in a
 document with a smaller doc_id, or before it in the same one.
 
-The corpus' suffixes are sorted by a distributed merge sort.  Of each 100
-bytes one place is the anchor, chosen by content alone, so equal strings have
-equal anchors and only suffixes at anchors (about one in 40) need sorting;
-the few bytes before the anchor go along.  Tasks sort their suffixes and send
-front-coded runs: each suffix without the prefix that it shares with the one
-before.  The receiving tasks combine runs with a loser tree that decides by
-known common prefixes and looks at characters only behind them.  Neighbours in
-the merged order then show which strings are equal, and the earliest stays.
+Of each 100 bytes one place is the anchor, chosen by content alone, so equal
+strings have equal anchors, and only suffixes at anchors (about one in 40) need
+comparing.  Most are settled by two hashes: one of the bytes that choose the
+anchor, and one of all bytes that its strings cover.  If the second is known,
+every string there is a copy; if nobody else has the first, none is.  Only for
+the others, mostly where copied passages begin and end, are the bytes fetched
+from the texts.  These suffixes are sorted, a group of anchors at a time;
+neighbours then show which strings are equal, and the earliest stays.
 """
 
 from __future__ import annotations
 
-import hashlib
 import sys
 from collections.abc import Iterator
 
@@ -25,20 +24,22 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.bytewords import column_bytes, mix
+from eventlens.llm.bytewords import WordHasher, column_bytes, mix
+from eventlens.llm.components import stored
 
 WINDOW = 100
 CORE = 16                  # bytes that choose an anchor
 REACH = WINDOW - CORE      # farthest an anchor lies behind the start of its string
-CHUNK = 1 << 20
-RUN_LENGTH = 150_000       # suffixes sorted together before they are sent
+CHUNK = 1 << 16            # bytes searched for anchors together
+RUN_LENGTH = 500_000       # anchors looked through for copies before they are sent
 PART_BYTES = 8 << 20       # text per receiving group
-HOT_SHARE = 2_000          # a core is common if one in so many suffixes of a run has it
+COMMON = 100_000           # open anchors with one core that a group sorts together
 SLICE = 1 << 14            # suffixes whose bytes are laid out as wider numbers together
 LAST_ID = (1 << 63) - 1
 
+MARKS = "part int, core array<int>, whole array<bigint>, doc array<bigint>, place array<int>, near array<tinyint>, far array<tinyint>"
+SUFFIXES = "part int, bytes binary, doc bigint, place bigint, near bigint, far bigint"
 SPANS = "doc_id bigint, first bigint, end bigint"
-FIELDS = ("doc", "place", "near", "far")
 
 
 def anchors(data: np.ndarray, ends: np.ndarray, begin: int, stop: int) -> tuple[np.ndarray, ...]:
@@ -52,9 +53,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, begin: int, stop: int) -> tuple[
     count = len(part) - WINDOW + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    words = np.zeros(len(part) - 7, np.uint64)
-    for shift in range(8):
-        words |= part[shift:shift + len(words)].astype(np.uint64) << np.uint64(8 * shift)
+    # the eight bytes from each place on, as one number
+    words = np.ndarray(len(part) - 7, "<u8", np.ascontiguousarray(part), strides=(1,)).astype(np.uint64)
     cores = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:]
     cores = (cores ^ (cores >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     cores ^= cores >> np.uint64(32)
@@ -110,139 +110,40 @@ def row_hashes(*columns: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def suffix_order(right: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Order by group and then by the bytes of each row."""
-    padded = np.zeros((len(right), 104), np.uint8)
-    padded[:, :WINDOW] = right
-    keys = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort((keys[:, 1], keys[:, 0], group))
-    sorted_ = keys[order, :2], group[order]
-    same = (sorted_[0][1:] == sorted_[0][:-1]).all(axis=1) & (sorted_[1][1:] == sorted_[1][:-1])
-    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
-    if len(tied):
-        block = np.append(0, np.cumsum(~same))[tied]
-        rows = order[tied]
-        order[tied] = rows[np.lexsort((*keys[rows, :1:-1].T, block))]
-    return order
-
-
 def common_prefixes(rows: np.ndarray) -> np.ndarray:
     """How many bytes each row shares with the one before."""
     differ = rows[1:] != rows[:-1]
     return np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])).astype(np.uint8)
 
 
-class Run:
-    """A sorted run of suffixes, stored front-coded and compressed."""
-
-    @staticmethod
-    def pack(right: np.ndarray, left: np.ndarray, doc, place, near, far) -> bytes:
-        shared = common_prefixes(right)
-        step = np.arange(WINDOW)
-        tails = right[(step >= shared[:, None]) & (step < WINDOW - near[:, None])]
-        heads = left[np.arange(REACH) < far[:, None]]
-        parts = [np.array([len(doc), len(tails), len(heads)], np.int64), doc.astype(np.int64), place.astype(np.int64),
-                 near.astype(np.uint8), far.astype(np.uint8), shared, tails, heads]
-        plain = b"".join(part.tobytes() for part in parts)
-        return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
-
-    def __init__(self, stored: bytes):
-        plain = pa.decompress(stored[8:], int.from_bytes(stored[:8], "little"), "zstd", asbytes=True)
-        count, tails, heads = np.frombuffer(plain, np.int64, 3).tolist()
-        at = 24
-        for name, kind, size in (("doc", np.int64, count), ("place", np.int64, count), ("near", np.uint8, count),
-                                 ("far", np.uint8, count), ("shared", np.uint8, count), ("tails", np.uint8, tails),
-                                 ("heads", np.uint8, heads)):
-            setattr(self, name, np.frombuffer(plain, kind, size, at))
-            at += size * np.dtype(kind).itemsize
-
-    def suffixes(self) -> Iterator[tuple[int, bytes]]:
-        """Shared prefix length and bytes of each suffix."""
-        tails, at, before = self.tails.tobytes(), 0, b""
-        sizes = np.maximum(WINDOW - self.near.astype(np.int64) - self.shared, 0)
-        for shared, size in zip(self.shared.tolist(), sizes.tolist()):
-            before = (before[:shared] + tails[at:at + size]).ljust(WINDOW, b"\0")
-            at += size
-            yield shared, before
-
-    def left(self) -> np.ndarray:
-        rows = np.zeros((len(self.doc), REACH), np.uint8)
-        rows[np.arange(REACH) < self.far[:, None]] = self.heads
-        return rows
-
-
-def merge(runs: list[Iterator[tuple[int, bytes]]]) -> tuple[list[int], list[int]]:
-    """Merge sorted runs: the run that each suffix comes from, and its common
-    prefix with the suffix before.
-
-    Every contender knows its common prefix with the last winner.  The longer
-    one wins; only between equals are characters compared, behind the prefix.
+def without_copies(keys: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows with equal keys the earliest, and those that are later copies of it.
+
+    Rows at one place of one document are the same occurrence, not copies.
     """
-    size = 1
-    while size < len(runs):
-        size *= 2
-    ended = (-1, b"", -1)
-    heads = []
-    for number in range(size):
-        first = next(runs[number], None) if number < len(runs) else None
-        heads.append((0, first[1], number) if first else ended)
-
-    def play(one: tuple, other: tuple) -> tuple[tuple, tuple]:
-        """Winner and loser of two contenders."""
-        if one[0] != other[0]:
-            return (one, other) if one[0] > other[0] else (other, one)
-        known = one[0]
-        if known < 0:
-            return one, other
-        x, y = one[1][known:], other[1][known:]
-        if x == y:
-            return (one, (WINDOW, *other[1:])) if one[2] < other[2] else (other, (WINDOW, *one[1:]))
-        bits = (int.from_bytes(x) ^ int.from_bytes(y)).bit_length()
-        common = WINDOW - (bits + 7) // 8
-        return (one, (common, *other[1:])) if x < y else (other, (common, *one[1:]))
-
-    losers = [ended] * size
-    level = heads
-    while len(level) > 1:
-        played = [play(level[i], level[i + 1]) for i in range(0, len(level), 2)]
-        losers[len(level) // 2:len(level)] = [loser for _, loser in played]
-        level = [winner for winner, _ in played]
-    winner, sources, prefixes = level[0], [], []
-    while winner[0] >= 0:
-        number = winner[2]
-        sources.append(number)
-        prefixes.append(winner[0])
-        following = next(runs[number], None)
-        winner = (*following, number) if following else ended
-        node = (number + size) >> 1
-        while node:
-            rival = losers[node]
-            if rival[0] > winner[0]:
-                losers[node], winner = winner, rival
-            elif rival[0] == winner[0] and rival[0] >= 0:
-                winner, losers[node] = play(winner, rival)
-            node >>= 1
-    return sources, prefixes
-
-
-def repeated_spans(stored: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of later copies among the suffixes of some runs: doc, first and end byte."""
-    runs = [Run(some) for some in stored]
-    sources, prefixes = merge([run.suffixes() for run in runs])
-    # position of each merged suffix in the runs laid end to end
-    bases = np.cumsum([0, *(len(run.doc) for run in runs)])
-    order = np.empty(len(sources), np.int64)
-    order[np.argsort(np.array(sources, np.int64), kind="stable")] = np.arange(bases[-1])
-    doc, place, near, far = (np.concatenate([getattr(run, name) for run in runs])[order] for name in FIELDS)
-    prefixes = np.array(prefixes, np.int64)
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    rows = order[tied]
+    order[tied] = rows[np.lexsort((place[rows], doc[rows], keys[rows]))]
+    repeat = np.append(False, same)[:len(order)]
+    own = order[np.maximum.accumulate(np.where(repeat, 0, np.arange(len(order))))]
+    return order[~repeat], order[repeat & ((doc[order] != doc[own]) | (place[order] != place[own]))]
+
+
+def repeated_spans(right: np.ndarray, left: np.ndarray, doc: np.ndarray, place: np.ndarray, near: np.ndarray,
+                   far: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of later copies among some suffixes: doc, first and end byte."""
+    order = np.argsort(np.ascontiguousarray(right).view(f"S{WINDOW}").ravel(), kind="stable")
+    left, doc, place, near, far = (column[order] for column in (left, doc, place, near, far))
+    prefixes = common_prefixes(right[order]).astype(np.int64)
     beside = np.maximum(prefixes, np.append(prefixes[1:], 0))
-    twin = np.flatnonzero(beside >= WINDOW - far.astype(np.int64))
+    twin = np.flatnonzero(beside >= WINDOW - far)
     if not len(twin):
         return (np.zeros(0, np.int64),) * 3
-    left = np.concatenate([run.left() for run in runs])[order[twin]]
-    age = np.lexsort((place[twin], doc[twin]))
-    twin, left = twin[age], left[age]
-    doc, place, near, far, beside = doc[twin], place[twin], near[twin], far[twin], beside[twin]
+    twin = twin[np.lexsort((place[twin], doc[twin]))]
+    left, doc, place, near, far, beside = (
+        column[twin] for column in (left, doc, place, near, far, beside))
     gone = np.zeros((len(twin), REACH + 3), bool)
     before = np.zeros(len(twin), np.uint64)
     for back in range(REACH + 1):  # strings that start so many bytes before their anchor
@@ -271,102 +172,141 @@ def spans_of(gone: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.n
     return doc[row], place[row] - (behind - 1), place[row] - lowest + WINDOW
 
 
-def common_cores(docs: DataFrame) -> np.ndarray:
-    """Cores that make up a notable share of some task's anchors.
+def spread_over(parts: int, doc: np.ndarray) -> np.ndarray:
+    """Groups of their own, below zero, for what is already known to go."""
+    return -1 - (mix(doc.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
 
-    A core that is common in the corpus is so in at least one task.
+def marked(texts: DataFrame, parts: int) -> DataFrame:
+    """Hashes of all anchors, as arrays for each group of cores.
+
+    Copies within one run of anchors are found at once, so that no passage,
+    however common, fills a group.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, count = WordHasher(np.ones(256, bool), fold_case=False), [], 0
 
-        def frequent() -> pa.RecordBatch:
-            cores, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(cores[counts > max(20, size // HOT_SHARE)].view(np.int64))], ["core"])
+        def send() -> pa.RecordBatch:
+            core, *columns = (np.concatenate(x) for x in zip(*held))
+            whole, doc, place, *_ = columns
+            kept, copies = without_copies(whole, doc, place)
+            part = (core % np.uint64(parts)).astype(np.int64)
+            part[copies] = spread_over(parts, doc[copies[:1]])
+            rows = np.sort(np.concatenate([kept, copies]))
+            rows = rows[np.argsort(part[rows], kind="stable")]
+            bounds = np.flatnonzero(np.append(True, np.diff(part[rows]) != 0))
+            offsets = pa.array(np.append(bounds, len(rows)), pa.int32())
+            core = (core >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(column[rows])) for column in (core, *columns)]
+            return pa.RecordBatch.from_arrays([pa.array(part[rows[bounds]], pa.int32()), *lists],
+                                              ["part", "core", "whole", "doc", "place", "near", "far"])
 
         for batch in batches:
-            for *_, cores in text_anchors(batch.column("text")):
-                held.append(cores)
-                size += len(cores)
-                if size > 8 * RUN_LENGTH:
-                    yield frequent()
-                    held, size = [], 0
-        if held:
-            yield frequent()
+            ids = batch.column("order").to_numpy()
+            for data, text, offsets, place, near, far, cores in text_anchors(batch.column("text")):
+                whole = hasher.stretches(data, place - far, place - near + WINDOW) ^ mix(far.astype(np.uint64))
+                held.append((mix(cores), whole.view(np.int64), ids[text], (place - offsets[text]).astype(np.int32),
+                             near.astype(np.int8), far.astype(np.int8)))
+                count += len(place)
+                if count >= RUN_LENGTH:
+                    yield send()
+                    held, count = [], 0
+        if count:
+            yield send()
+
+    return texts.mapInArrow(mark, MARKS)
 
-    found = docs.select("text").mapInArrow(count, "core bigint").distinct().toArrow()
-    return np.sort(found["core"].to_numpy().astype(np.int64).view(np.uint64))
 
+def settled(marks: DataFrame) -> DataFrame:
+    """Spans of anchors that are copies as a whole, and in ``anchor`` those left open.
 
-def later_copies(docs: DataFrame) -> DataFrame:
+    ``anchor`` holds place, distances and whether the core is common, in one number.
+    """
+    def settle(table: pa.Table) -> pa.Table:
+        core, whole, doc, place, near, far = (
+            table[name].combine_chunks().flatten().to_numpy() for name in ("core", "whole", "doc", "place", "near", "far"))
+        place, near, far = (column.astype(np.int64) for column in (place, near, far))
+        kept, copies = without_copies(whole, doc, place)
+        if table["part"][0].as_py() < 0:
+            kept, copies = kept[:0], np.arange(len(doc))
+        _, same, sizes = np.unique(core[kept], return_inverse=True, return_counts=True)
+        sizes = sizes[same]
+        kept, sizes = kept[sizes > 1], sizes[sizes > 1]
+        anchor = place[kept] << 15 | far[kept] << 8 | near[kept] << 1 | (sizes > COMMON)
+        none = lambda rows, kind=pa.int64(): pa.nulls(len(rows), kind)
+        return pa.table([pa.chunked_array([doc[copies], doc[kept]]),
+                         pa.chunked_array([pa.array(place[copies] - far[copies]), none(kept)]),
+                         pa.chunked_array([pa.array(place[copies] - near[copies] + WINDOW), none(kept)]),
+                         pa.chunked_array([none(copies), pa.array(anchor)])], names=["doc_id", "first", "end", "anchor"])
+
+    return marks.groupBy("part").applyInArrow(settle, f"{SPANS}, anchor bigint")
+
+
+def open_suffixes(texts: DataFrame, parts: int) -> DataFrame:
+    """The bytes around each text's ``anchors``, dealt by core."""
+    def rows_of(part: np.ndarray, right: np.ndarray, left: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        size = WINDOW + REACH
+        data = pa.py_buffer(np.concatenate([right, left], axis=1))
+        offsets = pa.py_buffer(np.arange(len(part) + 1, dtype=np.int32) * np.int32(size))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part, pa.int32()), pa.Array.from_buffers(pa.binary(), len(part), [None, offsets, data]),
+             *(pa.array(column, pa.int64()) for column in columns)], ["part", "bytes", "doc", "place", "near", "far"])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = column_bytes(batch.column("text"))
+            lists = batch.column("anchors")
+            text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            anchor = lists.flatten().to_numpy()
+            place, far, near = anchor >> 15, anchor >> 8 & 127, anchor >> 1 & 127
+            inside = place - near + WINDOW <= np.diff(offsets)[text]  # else it is of another text with this id
+            common, ids = (anchor & 1).astype(bool), batch.column("order").to_numpy()
+            some = np.flatnonzero(inside & ~common)
+            for rows in np.split(some, range(SLICE, len(some), SLICE)):
+                right, left = contexts(data, offsets[text[rows]] + place[rows], near[rows], far[rows])
+                part = row_hashes(right[:, :CORE]) % np.uint64(parts)
+                yield rows_of(part, right, left, ids[text[rows]], place[rows], near[rows], far[rows])
+            # strings around common cores part ways: each is dealt by all of its bytes
+            some = np.flatnonzero(inside & common)
+            for rows in np.split(some, range(SLICE, len(some), SLICE)) if len(some) else []:
+                sizes = far[rows] - near[rows] + 1
+                back = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - near[rows], sizes)
+                rows = np.repeat(rows, sizes)
+                right, left = contexts(data, offsets[text[rows]] + place[rows], back, back)
+                key, doc = row_hashes(right, left, back[:, None]), ids[text[rows]]
+                kept, copies = without_copies(key, doc, place[rows])
+                part = (key % np.uint64(parts)).astype(np.int64)
+                part[copies] = spread_over(parts, doc[copies])
+                sent = np.concatenate([kept, copies])
+                right[copies], left[copies] = 0, 0
+                yield rows_of(part[sent], right[sent], left[sent], doc[sent], place[rows[sent]], back[sent], back[sent])
+
+    return texts.mapInArrow(fetch, SUFFIXES)
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
     """``doc_id, first, end``: byte spans covered by strings that start earlier too.
 
-    Spans may overlap.  ``doc_id`` must not be null.
+    Spans may overlap.  Texts are told apart and put in order by ``order``,
+    which must not be null.
     """
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = int(size // PART_BYTES) + 1
-    hot = docs.sparkSession.sparkContext.broadcast(common_cores(docs))
-
-    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-
-        def send() -> pa.RecordBatch:
-            right, left, doc, place, near, far, part = (np.concatenate(x) for x in zip(*held))
-            order = suffix_order(right, part)
-            # equal neighbours of one run: the earliest is sent for all
-            same = row_hashes(right, left, near[:, None], far[:, None])
-            order = order[np.lexsort((place[order], doc[order], same[order]))]
-            repeat = np.append(False, same[order][1:] == same[order][:-1])
-            own = np.maximum.accumulate(np.where(repeat, 0, np.arange(len(order))))
-            copies = order[repeat & ((doc[order] != doc[order[own]]) | (place[order] != place[order[own]]))]
-            kept = np.sort(order[~repeat])
-            kept = kept[suffix_order(right[kept], part[kept])]
-            bounds = np.append(np.flatnonzero(np.append(True, np.diff(part[kept]) != 0)), len(kept))
-            numbers, runs = [], []
-            for begin, end in zip(bounds[:-1], bounds[1:]):
-                some = kept[begin:end]
-                numbers.append(int(part[some[0]]))
-                runs.append(Run.pack(right[some], left[some], doc[some], place[some], near[some], far[some]))
-            if len(copies):  # already known to go; spread over groups of their own
-                numbers.append(-1 - int(mix(doc[copies[:1]].astype(np.uint64))[0] % np.uint64(parts)))
-                spans = np.stack([doc[copies], place[copies] - far[copies], place[copies] - near[copies] + WINDOW])
-                runs.append(spans.astype(np.int64).tobytes())
-            return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(runs, pa.binary())], ["part", "run"])
-
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for data, text, offsets, place, near, far, cores in text_anchors(batch.column("text")):
-                common = np.isin(cores, hot.value)
-                groups = [(np.flatnonzero(~common), None)]
-                # strings around common cores part ways: each is sorted by all of its bytes
-                every = np.flatnonzero(common)
-                for first in range(0, len(every), SLICE // REACH):
-                    rows = every[first:first + SLICE // REACH]
-                    sizes = far[rows] - near[rows] + 1
-                    groups.append((np.repeat(rows, sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)))
-                for rows, step in groups:
-                    closest = near[rows] if step is None else near[rows] + step
-                    farthest = far[rows] if step is None else closest
-                    right, left = contexts(data, place[rows], closest, farthest)
-                    key = cores[rows] if step is None else row_hashes(right, left)
-                    held.append((right, left, ids[text[rows]], place[rows] - offsets[text[rows]], closest, farthest,
-                                 (mix(key) % np.uint64(parts)).astype(np.int64)))
-                    count += len(rows)
-                    if count >= RUN_LENGTH:
-                        yield send()
-                        held, count = [], 0
-        if count:
-            yield send()
+    found = stored(settled(marked(texts.select("order", "text"), parts)), "repeats")
 
-    def combine(table: pa.Table) -> pa.Table:
-        runs = [value.as_py() for value in table["run"]]
+    def compare(table: pa.Table) -> pa.Table:
+        doc, place, near, far = (table[name].to_numpy() for name in ("doc", "place", "near", "far"))
         if table["part"][0].as_py() < 0:
-            found = np.concatenate([np.frombuffer(run, np.int64).reshape(3, -1) for run in runs], axis=1)
+            spans = doc, place - far, place - near + WINDOW
         else:
-            found = repeated_spans(runs)
-        return pa.table([pa.array(np.asarray(x, np.int64)) for x in found], names=["doc_id", "first", "end"])
+            data, _ = column_bytes(table["bytes"].combine_chunks())
+            around = data.reshape(len(doc), WINDOW + REACH)
+            spans = repeated_spans(around[:, :WINDOW], around[:, WINDOW:], doc, place, near, far)
+        return pa.table([pa.array(np.asarray(x, np.int64)) for x in spans], names=["doc_id", "first", "end"])
 
-    runs = docs.select("doc_id", "text").mapInArrow(sort_runs, "part int, run binary")
-    return runs.groupBy("part").applyInArrow(combine, SPANS)
+    anchors_of = found.where("anchor is not null").groupBy(F.col("doc_id").alias("order")).agg(F.collect_list("anchor").alias("anchors"))
+    rest = open_suffixes(texts.join(anchors_of, "order"), parts).groupBy("part").applyInArrow(compare, SPANS)
+    return found.where("anchor is null").select("doc_id", "first", "end").unionByName(rest)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -379,9 +319,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     of each other.
     """
     without_id = F.lit(LAST_ID) - F.pmod(F.xxhash64("text"), F.lit(1 << 61))
-    order = F.coalesce(F.col("doc_id").cast("bigint"), without_id)
+    order = F.coalesce(F.col("doc_id").cast("bigint"), without_id, F.lit(LAST_ID))
     texts = docs.select("doc_id", order.alias("order"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = later_copies(texts.select(F.col("order").alias("doc_id"), "text"))
+    spans = later_copies(texts)
     cuts = spans.groupBy(F.col("doc_id").alias("order")).agg(F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")

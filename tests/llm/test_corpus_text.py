@@ -114,6 +114,23 @@ def test_repeated_bytes_go(make_docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_common_passages_are_compared_string_by_string(make_docs, texts, monkeypatch):
+    whole = {tuple(row) for row in repeated_text.repeats_report(make_docs(texts)).collect()}
+    monkeypatch.setattr(repeated_text, "COMMON", 1)
+    monkeypatch.setattr(repeated_text, "SLICE", 50)
+    assert {tuple(row) for row in repeated_text.repeats_report(make_docs(texts)).collect()} == whole
+
+
+def test_only_ends_of_copies_need_their_bytes(make_docs):
+    pick = random.Random(8)
+    letters = lambda count: "".join(pick.choices("abcdefghij ", k=count))
+    passage = letters(5000)
+    docs = make_docs({i: letters(3000) + passage + letters(3000) for i in range(20)}).selectExpr("doc_id as `order`", "text")
+    found = repeated_text.settled(repeated_text.marked(docs, 2)).selectExpr("count(first) copies", "count(anchor) open").first()
+    # of about 5,000 anchors 2,200 lie in later copies of the passage
+    assert found.copies > 2000 and 0 < found.open < 200
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicate_groups(make_docs, texts, size):
     sets = {}
