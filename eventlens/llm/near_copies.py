@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bytewords import SPACED_WORDS, WordHasher, column_bytes, mix, pieces
 from eventlens.llm.components import components, stored, with_rows
+from eventlens.session import bound_batches
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -252,6 +253,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     the links of either count for both.  A row with a null doc_id takes the
     component of documents with the same set, if any, and is kept otherwise.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.select("doc_id", sketched(F.col("text"), words).alias("s")).select("doc_id", "s.*"), "sketches")
     classes = (sketches.where("doc_id is not null and n_shingles > 0").groupBy("digest")

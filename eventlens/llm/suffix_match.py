@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.bytewords import LETTER_WORDS, WordHasher, column_bytes, pieces
 from eventlens.llm.components import stored
 from eventlens.llm.shipping import ship
+from eventlens.session import bound_batches
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -209,6 +210,7 @@ def with_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     one item with an empty name; items that share an id count as one.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     held = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = held // block_bytes + 1

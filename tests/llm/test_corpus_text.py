@@ -307,3 +307,22 @@ def test_large_benchmark_takes_several_passes(spark, make_docs, texts, monkeypat
     hits = [{r.doc_id: r.n_hit for r in suffix_match.with_matches(make_docs(texts), bench, block_bytes=size)
              .select("doc_id", "benchmark_match.n_hit").collect()} for size in (1500, 1 << 20)]
     assert hits[0] == hits[1]
+
+
+def test_long_texts_travel_in_small_batches(spark, make_docs):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = make_docs({i: f"{i} " * 20_000 for i in range(400)}).coalesce(1).select("text")
+    bench = spark.createDataFrame([(1, "one two")], "item_id bigint, text string")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    spark.conf.unset(limit)
+    suffix_match.with_matches(make_docs({1: "a"}), bench)
+    found = [row.size for row in docs.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 20 << 20 and max(found) < 5 << 20
+    spark.conf.set(limit, "1m")
+    suffix_match.with_matches(make_docs({1: "a"}), bench)
+    assert spark.conf.get(limit) == "1m"
+    spark.conf.unset(limit)
