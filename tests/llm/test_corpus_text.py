@@ -121,6 +121,17 @@ def test_common_passages_are_compared_string_by_string(make_docs, texts, monkeyp
     assert {tuple(row) for row in repeated_text.repeats_report(make_docs(texts)).collect()} == whole
 
 
+def test_texts_are_shuffled_once(spark, make_docs, texts):
+    # both steps that need the texts, comparing and cutting, read the same shuffle
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = repeated_text.without_repeats(make_docs(texts))
+        left.collect()
+        assert "ReusedExchange" in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_only_ends_of_copies_need_their_bytes(make_docs):
     pick = random.Random(8)
     letters = lambda count: "".join(pick.choices("abcdefghij ", k=count))
